@@ -227,3 +227,80 @@ def class_counts(df: DataFrame, label: str = "liked") -> dict[int, int]:
 def select_present(df: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """Selects the wanted columns that exist, in the wanted order."""
     return df.select(*[c for c in wanted if c in df.columns])
+
+
+# DuckDB reference SQL, one constant per query.
+_RAW_COLUMNS = (
+    ("track_id", False), ("artists", False), ("album_name", False), ("track_name", False),
+    ("popularity", False), ("duration_ms", False), ("explicit", False),
+    ("danceability", True), ("energy", True), ("loudness", True), ("speechiness", True),
+    ("acousticness", True), ("instrumentalness", True), ("liveness", True), ("valence", True),
+    ("tempo", True), ("track_genre", False), ("source_file", False), ("line_no", False),
+    ("delivered_at", False),
+)
+
+NULL_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    + (f"count(*) FILTER (WHERE isnan({c}))" if is_double else "CAST(0 AS BIGINT)")
+    + " AS nan_count, count(*) AS total, "
+    + f"CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE {c} IS NULL) + "
+    + (f"count(*) FILTER (WHERE isnan({c}))" if is_double else "0")
+    + ") / count(*) END AS missing_share FROM track_rows"
+    for c, is_double in _RAW_COLUMNS
+)
+
+REPEATED_TRACK_IDS_SQL = """
+SELECT track_id, count(*) AS listings,
+       count(DISTINCT (artists, album_name, track_name, popularity, duration_ms, explicit, danceability,
+                       energy, loudness, speechiness, acousticness, instrumentalness, liveness, valence,
+                       tempo, track_genre, source_file, line_no, delivered_at)) AS distinct_rows,
+       count(DISTINCT track_genre) AS distinct_genres, count(DISTINCT popularity) AS distinct_popularity,
+       min(delivered_at) AS first_delivered_at, max(delivered_at) AS last_delivered_at
+FROM track_rows WHERE track_id IS NOT NULL GROUP BY track_id HAVING count(*) >= 2
+"""
+
+GENRE_TEXT_VARIANTS_SQL = r"""
+WITH v AS (SELECT track_genre, count(*) AS n FROM track_rows WHERE track_genre IS NOT NULL GROUP BY track_genre)
+SELECT lower(regexp_replace(track_genre, '^\s+|\s+$', '', 'g')) AS genre, count(*) AS variants,
+       sum(n) AS rows, list_sort(list(track_genre)) AS variant_values
+FROM v GROUP BY 1 HAVING count(*) >= 2
+"""
+
+CLASS_BALANCE_SQL = """
+SELECT liked, count(*) AS tracks, sum(count(*)) OVER () AS total, count(*) / sum(count(*)) OVER () AS share
+FROM track_features GROUP BY liked
+"""
+
+CLASS_BALANCE_BY_GENRE_SQL = """
+SELECT track_genre, count(*) AS tracks, count(*) FILTER (WHERE liked = 1) AS liked,
+       count(*) FILTER (WHERE liked = 1) / count(*) AS liked_share
+FROM track_features GROUP BY track_genre
+"""
+
+LIKED_TRACKS_SQL = """
+SELECT track_id, track_name, artists, track_genre, popularity, engagement_score
+FROM track_features WHERE liked = 1
+"""
+
+VALIDATE_FEATURE_TABLE_SQL = """
+WITH f AS (
+  SELECT *, (feat_danceability IS NULL OR isnan(feat_danceability) OR feat_energy IS NULL OR isnan(feat_energy)
+     OR feat_loudness IS NULL OR isnan(feat_loudness) OR feat_speechiness IS NULL OR isnan(feat_speechiness)
+     OR feat_acousticness IS NULL OR isnan(feat_acousticness)
+     OR feat_instrumentalness IS NULL OR isnan(feat_instrumentalness)
+     OR feat_liveness IS NULL OR isnan(feat_liveness) OR feat_valence IS NULL OR isnan(feat_valence)
+     OR feat_tempo IS NULL OR isnan(feat_tempo)
+     OR feat_energy_dance_interaction IS NULL OR isnan(feat_energy_dance_interaction)
+     OR feat_tempo_bucket IS NULL OR isnan(feat_tempo_bucket)) AS missing
+  FROM track_features
+)
+SELECT count(*) AS rows, 11 AS feature_columns, count(*) FILTER (WHERE liked = 1) AS liked_rows,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE liked = 1) / count(*) END AS liked_share,
+       count(*) FILTER (WHERE liked IS NULL OR liked <> CASE WHEN popularity > 60 THEN 1 ELSE 0 END) AS label_mismatch,
+       count(*) FILTER (WHERE missing) AS missing_features,
+       count(*) FILTER (WHERE popularity IS NULL OR popularity < 0 OR popularity > 100) AS popularity_out_of_range,
+       count(*) FILTER (WHERE track_id IS NULL) AS null_track_ids,
+       (SELECT count(*) FROM (SELECT track_id FROM track_features WHERE track_id IS NOT NULL
+                              GROUP BY track_id HAVING count(*) >= 2)) AS repeated_track_ids
+FROM f
+"""

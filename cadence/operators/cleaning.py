@@ -213,27 +213,89 @@ def row_funnel(
     return totals.select(F.inline(rows))
 
 
-# DuckDB reference for clean_tracks over a `track_rows` view.
-CLEAN_TRACKS_SQL = """
-WITH typed AS (
-  SELECT * REPLACE (TRY_CAST(trim(popularity) AS INTEGER) AS popularity)
+# DuckDB reference SQL over a `track_rows` view, one constant per query.
+_AUDIO = ("danceability", "energy", "loudness", "speechiness", "acousticness",
+          "instrumentalness", "liveness", "valence", "tempo")
+COMPLETE_PREDICATE_SQL = " AND ".join(
+    ["track_name IS NOT NULL", "popularity IS NOT NULL"]
+    + [f"{c} IS NOT NULL AND NOT isnan({c})" for c in _AUDIO]
+)
+WHOLE_NUMBER_SQL = "regexp_full_match(trim(popularity), '-?[0-9]+') AND TRY_CAST(trim(popularity) AS INTEGER) IS NOT NULL"
+RANGE_PREDICATE_SQL = (
+    "tempo > 0 AND NOT isnan(tempo) AND loudness BETWEEN -60 AND 0 AND NOT isnan(loudness) "
+    "AND popularity BETWEEN 0 AND 100"
+)
+
+DROP_MISSING_TRACKS_SQL = f"SELECT * FROM track_rows WHERE {COMPLETE_PREDICATE_SQL}"
+
+PARSE_POPULARITY_SQL = f"""
+SELECT * REPLACE (TRY_CAST(trim(popularity) AS INTEGER) AS popularity)
+FROM track_rows WHERE {WHOLE_NUMBER_SQL}
+"""
+
+DEDUP_TRACKS_SQL = """
+SELECT * FROM track_rows
+QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY delivered_at, source_file, line_no) = 1
+"""
+
+RANGE_FILTER_TRACKS_SQL = f"""
+SELECT * FROM (
+  SELECT * REPLACE (CASE WHEN {WHOLE_NUMBER_SQL} THEN TRY_CAST(trim(popularity) AS INTEGER) END AS popularity)
   FROM track_rows
-  WHERE track_name IS NOT NULL AND popularity IS NOT NULL
-    AND danceability IS NOT NULL AND NOT isnan(danceability)
-    AND energy IS NOT NULL AND NOT isnan(energy)
-    AND loudness IS NOT NULL AND NOT isnan(loudness)
-    AND speechiness IS NOT NULL AND NOT isnan(speechiness)
-    AND acousticness IS NOT NULL AND NOT isnan(acousticness)
-    AND instrumentalness IS NOT NULL AND NOT isnan(instrumentalness)
-    AND liveness IS NOT NULL AND NOT isnan(liveness)
-    AND valence IS NOT NULL AND NOT isnan(valence)
-    AND tempo IS NOT NULL AND NOT isnan(tempo)
-    AND regexp_full_match(trim(popularity), '-?[0-9]+')
-    AND TRY_CAST(trim(popularity) AS INTEGER) IS NOT NULL
-), kept AS (
+) WHERE {RANGE_PREDICATE_SQL}
+"""
+
+DEDUP_EXACT_COPIES_SQL = """
+SELECT * FROM track_rows QUALIFY row_number() OVER (PARTITION BY source_file, line_no) = 1
+"""
+
+TYPED_ROWS_SQL = f"""
+SELECT * REPLACE (TRY_CAST(trim(popularity) AS INTEGER) AS popularity)
+FROM track_rows WHERE {COMPLETE_PREDICATE_SQL} AND {WHOLE_NUMBER_SQL}
+"""
+
+CLEAN_TRACKS_SQL = f"""
+SELECT * FROM ({TYPED_ROWS_SQL})
+QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY delivered_at, source_file, line_no) = 1
+  AND {RANGE_PREDICATE_SQL}
+"""
+
+ROW_FUNNEL_SQL = f"""
+WITH typed AS ({TYPED_ROWS_SQL}),
+kept AS (
   SELECT * FROM typed
   QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY delivered_at, source_file, line_no) = 1
+),
+c AS (
+  SELECT (SELECT count(*) FROM track_rows) AS raw,
+         (SELECT count(*) FROM track_rows WHERE {COMPLETE_PREDICATE_SQL}) AS complete,
+         (SELECT count(*) FROM typed) AS typed,
+         (SELECT count(*) FROM kept) AS deduplicated,
+         (SELECT count(*) FROM kept WHERE {RANGE_PREDICATE_SQL}) AS clean
+)
+SELECT * FROM (
+  SELECT 'raw' AS stage, 1 AS stage_order, raw AS rows, 0 AS dropped FROM c
+  UNION ALL SELECT 'complete', 2, complete, raw - complete FROM c
+  UNION ALL SELECT 'typed', 3, typed, complete - typed FROM c
+  UNION ALL SELECT 'deduplicated', 4, deduplicated, typed - deduplicated FROM c
+  UNION ALL SELECT 'clean', 5, clean, deduplicated - clean FROM c
+)
+"""
+
+QUARANTINE_INVALID_TRACKS_SQL = f"""
+WITH flagged AS (
+  SELECT *, NOT ({COMPLETE_PREDICATE_SQL}) AS missing,
+         ({COMPLETE_PREDICATE_SQL}) AND NOT ({WHOLE_NUMBER_SQL}) AS bad_pop
+  FROM track_rows
+), typed AS (
+  SELECT * REPLACE (TRY_CAST(trim(popularity) AS INTEGER) AS popularity),
+         row_number() OVER (PARTITION BY track_id ORDER BY delivered_at, source_file, line_no) AS rn
+  FROM flagged WHERE NOT missing AND NOT bad_pop
 )
-SELECT * FROM kept
-WHERE tempo > 0 AND loudness BETWEEN -60 AND 0 AND popularity BETWEEN 0 AND 100
+SELECT source_file, line_no, track_id, CASE WHEN missing THEN 'missing' ELSE 'bad_popularity' END AS reason
+FROM flagged WHERE missing OR bad_pop
+UNION ALL
+SELECT source_file, line_no, track_id, 'duplicate' FROM typed WHERE rn > 1
+UNION ALL
+SELECT source_file, line_no, track_id, 'out_of_range' FROM typed WHERE rn = 1 AND NOT ({RANGE_PREDICATE_SQL})
 """

@@ -363,3 +363,66 @@ UNION ALL
 SELECT r.model, r.point, r.t, CASE WHEN N > 0 THEN fp / N END, CASE WHEN P > 0 THEN tp / P END
 FROM r JOIN c USING (model)
 """
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH c AS ({CONFUSION_COUNTS_SQL}),
+k AS (
+  SELECT model, tp, fp, fn, tn, tp + fp + fn + tn AS n, tp + fn AS s1, tn + fp AS s0,
+         CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS p1,
+         CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS r1,
+         CASE WHEN tn + fn = 0 THEN 0.0 ELSE tn / (tn + fn) END AS p0,
+         CASE WHEN tn + fp = 0 THEN 0.0 ELSE tn / (tn + fp) END AS r0
+  FROM c
+), f AS (
+  SELECT *, CASE WHEN p1 + r1 = 0 THEN 0.0 ELSE 2 * p1 * r1 / (p1 + r1) END AS f1,
+            CASE WHEN p0 + r0 = 0 THEN 0.0 ELSE 2 * p0 * r0 / (p0 + r0) END AS f0
+  FROM k
+)
+SELECT model, '0' AS label, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM f
+UNION ALL SELECT model, '1', p1, r1, f1, s1 FROM f
+UNION ALL SELECT model, 'accuracy', NULL, NULL, CASE WHEN n = 0 THEN 0.0 ELSE (tp + tn) / n END, n FROM f
+UNION ALL SELECT model, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n FROM f
+UNION ALL SELECT model, 'weighted avg',
+  CASE WHEN n = 0 THEN 0.0 ELSE (p0 * s0 + p1 * s1) / n END,
+  CASE WHEN n = 0 THEN 0.0 ELSE (r0 * s0 + r1 * s1) / n END,
+  CASE WHEN n = 0 THEN 0.0 ELSE (f0 * s0 + f1 * s1) / n END, n FROM f
+"""
+
+EVALUATE_MODELS_SQL = f"""
+WITH c AS ({CONFUSION_COUNTS_SQL}), a AS ({ROC_AUC_SQL})
+SELECT c.model, tp + fp + fn + tn AS rows, tp + fn AS liked,
+       CASE WHEN tp + fp + fn + tn = 0 THEN 0.0 ELSE (tp + tn) / (tp + fp + fn + tn) END AS accuracy,
+       CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1,
+       CASE WHEN tp + fp + fn + tn = 0 THEN 0.0 ELSE
+         ((CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END) * (tp + fn)
+          + (CASE WHEN 2 * tn + fn + fp = 0 THEN 0.0 ELSE 2.0 * tn / (2 * tn + fn + fp) END) * (tn + fp))
+         / (tp + fp + fn + tn) END AS weighted_f1,
+       a.auc
+FROM c LEFT JOIN a USING (model)
+"""
+
+BEST_MODEL_SQL = f"""
+WITH f AS ({BINARY_F1_SQL})
+SELECT coalesce(max(f1) FILTER (WHERE model = 'random_forest'), 0.0) AS random_forest_f1,
+       coalesce(max(f1) FILTER (WHERE model = 'boosted_trees'), 0.0) AS boosted_trees_f1,
+       CASE WHEN coalesce(max(f1) FILTER (WHERE model = 'boosted_trees'), 0.0)
+              >= coalesce(max(f1) FILTER (WHERE model = 'random_forest'), 0.0)
+            THEN 'boosted_trees' ELSE 'random_forest' END AS best_model
+FROM f
+"""
+
+FOLD_F1_SCORES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM track_scores WHERE split = 'cv'),
+c AS (
+  SELECT model, fold, count(*) AS rows,
+         count(*) FILTER (WHERE liked = 1 AND like_probability > 0.5) AS tp,
+         count(*) FILTER (WHERE liked <> 1 AND like_probability > 0.5) AS fp,
+         count(*) FILTER (WHERE liked = 1 AND NOT like_probability > 0.5) AS fn
+  FROM s GROUP BY model, fold
+), f AS (
+  SELECT model, fold, rows, CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1 FROM c
+)
+SELECT model, fold, rows, f1, avg(f1) OVER (PARTITION BY model) AS mean_f1,
+       stddev_pop(f1) OVER (PARTITION BY model) AS std_f1
+FROM f
+"""

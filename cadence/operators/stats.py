@@ -259,3 +259,21 @@ FROM (UNPIVOT (SELECT liked, COLUMNS('^feat_') FROM track_features)
       ON COLUMNS('^feat_') INTO NAME feature VALUE v)
 GROUP BY feature
 """
+
+_FEATS = ("danceability", "energy", "loudness", "speechiness", "acousticness", "instrumentalness",
+          "liveness", "valence", "tempo", "energy_dance_interaction", "tempo_bucket")
+
+# DuckDB reference for feature_correlation_matrix over a `track_features` view.
+FEATURE_CORRELATION_MATRIX_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, covar_samp(feat_{a}, feat_{b}) AS covariance, "
+    + (
+        f"CASE WHEN coalesce(stddev_samp(feat_{a}), 0) = 0 THEN NULL ELSE 1.0 END"
+        if a == b
+        else f"CASE WHEN coalesce(stddev_samp(feat_{a}), 0) = 0 OR coalesce(stddev_samp(feat_{b}), 0) = 0 "
+        f"THEN NULL ELSE greatest(-1.0, least(1.0, covar_samp(feat_{a}, feat_{b}) "
+        f"/ (stddev_samp(feat_{a}) * stddev_samp(feat_{b})))) END"
+    )
+    + " AS correlation FROM track_features"
+    for a in _FEATS
+    for b in _FEATS
+)

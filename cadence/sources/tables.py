@@ -39,6 +39,11 @@ TRACK_ROWS_SCHEMA = _fields(
     ("delivered_at", T.TimestampType()),
 )
 
+# Clean catalogue rows: the raw columns with popularity typed as int.
+CLEAN_TRACK_ROWS_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.IntegerType() if f.name == "popularity" else f.dataType, True) for f in TRACK_ROWS_SCHEMA.fields]
+)
+
 # Raw text of delivery CSV files, one row per line.
 TRACK_CSV_LINES_SCHEMA = _fields(
     ("source_file", _S),
