@@ -23,6 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadence import config
 from cadence.functions.columns import any_missing, in_valid_range, parse_whole_number
@@ -33,14 +34,29 @@ from cadence.streaming.merge import BUCKET, merge_into, read_table
 
 DEFAULT_BUCKETS = 64
 
+FUNNEL_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("received", T.LongType()),
+        T.StructField("invalid", T.LongType()),
+        T.StructField("first_delivered_at", T.TimestampType()),
+        T.StructField("last_delivered_at", T.TimestampType()),
+    ]
+)
+
 
 def stream_rows(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
     """Delivery rows as a stream, one file per micro-batch by default.
 
-    `path` is a folder of Parquet files; a single local file is streamed
+    `path` is a folder of Parquet files, searched recursively (landing
+    folders are usually nested by date); a single local file is streamed
     through its parent folder with a file-name filter.
     """
-    reader = spark.readStream.schema(tables.TRACK_ROWS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    reader = (
+        spark.readStream.schema(tables.TRACK_ROWS_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("recursiveFileLookup", True)
+    )
     if "://" not in path and os.path.isfile(path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
@@ -127,7 +143,7 @@ def stream_file_funnel(spark: SparkSession, data_dir: str, output_dir: str | Non
     out = output_dir or job_dir(spark, "stream_file_funnel", source)
     table, checkpoint = os.path.join(out, "table"), os.path.join(out, "checkpoint")
     file_funnel_stream(spark, source, table, checkpoint)
-    stored = spark.read.parquet(table)
+    stored = read_table(FUNNEL_SCHEMA, table, spark)
     return stored.select(
         "source_file",
         F.col("received").cast("long"),
