@@ -37,8 +37,10 @@ from cadence import config
 
 # One field, preceded by its separator; the line is prefixed with a comma
 # so every match is non-empty and the \G anchor chains the matches.
-FIELD_PATTERN = r'\G,(?:"(?:[^"]|"")*"[^,]*|[^,"][^,]*|)'
-QUOTED_PATTERN = r'^"((?:[^"]|"")*)"(.*)$'
+# Possessive quantifiers consume whole runs of text without backtracking,
+# so the regex engine's stack depth does not grow with the field length.
+FIELD_PATTERN = r'\G,(?:"(?:[^"]++|"")*+"[^,]*+|[^,"][^,]*+|)'
+QUOTED_PATTERN = r'^"((?:[^"]++|"")*+)"(.*)$'
 
 # Columns of a parsed delivery row, in output order, with their types.
 PARSED_COLUMNS = (
@@ -57,6 +59,24 @@ PARSED_COLUMNS = (
 HEADER_BROADCAST_LIMIT = 200_000
 
 
+def read_csv_files(spark, path: str) -> DataFrame:
+    """Raw CSV files as (source_file, line_no, line) rows, ready for header-driven parsing.
+
+    Each file is read whole and split on line feeds, which gives exact
+    line numbers without ordering assumptions across splits; a file must
+    fit in one task's memory. Carriage returns stay on the lines, as
+    delivered, and a final empty piece after the last line feed is dropped.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("source_file"), F.split("value", "\n").alias("_lines")
+    )
+    lines = files.select("source_file", F.posexplode("_lines").alias("_pos", "line"), F.size("_lines").alias("_n"))
+    last_empty = (F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")
+    return lines.filter(~last_empty).select(
+        "source_file", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
+    )
+
+
 def strip_cr(c: Column) -> Column:
     """The line without one trailing carriage return."""
     return F.regexp_replace(c, "\r$", "")

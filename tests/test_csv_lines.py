@@ -96,3 +96,15 @@ def test_agrees_with_python_csv(spark, folder):
         for c in ("track_id", "track_name", "artists", "popularity", "track_genre"):
             want = fields.get(c) or None
             assert (got[k][c] or None) == want
+
+
+def test_very_long_fields_parse(spark):
+    # Made-up lines with titles thousands of characters long, quoted and not.
+    long_plain = "x" * 50_000
+    long_quoted = '"' + ('ab""c, ' * 8_000) + '"'
+    rows = [("c.csv", 1, HEADER), ("c.csv", 2, f"t1,{long_quoted},5,1"), ("c.csv", 3, f"t2,{long_plain},5,1"),
+            ("c.csv", 4, "t3," + '"' + "y" * 40_000)]
+    lines = spark.createDataFrame(rows, tables.TRACK_CSV_LINES_SCHEMA)
+    got = {r.track_id: r.track_name for r in csv_lines.parsed_rows(lines).collect()}
+    assert got["t1"] == 'ab"c, ' * 8_000 and got["t2"] == long_plain
+    assert {r.line_no: r.reason for r in csv_lines.quarantined(lines).collect()} == {4: "unterminated_quote"}
