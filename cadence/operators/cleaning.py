@@ -6,10 +6,10 @@ popularity is not a whole number; one listing per track id survives (the
 earliest delivered); only then are ranges checked, so an invalid survivor
 is dropped rather than replaced by another listing of its track.
 
-Deduplication is an aggregation (`min_by` over the delivery order), not a
-window: map-side partial aggregation collapses repeated listings before
-the shuffle, so a track id holding a large share of rows never lands whole
-in one task.
+Deduplication keeps the first row per key by delivery order with
+`row_number() = 1`, which Spark executes with a map-side group limit
+before the shuffle, so a track id holding a large share of rows is reduced
+to one row per map task before it moves and never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -62,6 +62,11 @@ def range_filter(df: DataFrame, popularity: str = "popularity") -> DataFrame:
     return typed.filter(in_valid_range(popularity=popularity))
 
 
+def _pick_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+    w = Window.partitionBy(key).orderBy(*order)
+    return df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
+
+
 def first_per_key(
     df: DataFrame,
     key: str = "track_id",
@@ -69,14 +74,12 @@ def first_per_key(
 ) -> DataFrame:
     """One row per key value (NULL keys form one group): the row first in `order`.
 
-    Written as `min_by` over a struct of the whole row, so each map task
-    reduces its own copies before the shuffle.
+    Written as `row_number() = 1`, which Spark plans with a partial
+    WindowGroupLimit before the shuffle: each map task keeps only its first
+    row per key, so a key holding a large share of rows is reduced before
+    it moves, and the sort runs on the key and order columns only.
     """
-    columns = df.columns
-    picked = df.groupBy(key).agg(
-        F.min_by(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(c) for c in order])).alias("_row")
-    )
-    return picked.select(*[F.col("_row").getField(c).alias(c) for c in columns])
+    return _pick_per_key(df, key, [F.col(c).asc_nulls_first() for c in order])
 
 
 def last_per_key(
@@ -84,12 +87,8 @@ def last_per_key(
     key: str = "track_id",
     order: Sequence[str] = config.DELIVERY_ORDER,
 ) -> DataFrame:
-    """One row per key value: the row last in `order`."""
-    columns = df.columns
-    picked = df.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(c) for c in order])).alias("_row")
-    )
-    return picked.select(*[F.col("_row").getField(c).alias(c) for c in columns])
+    """One row per key value: the row last in `order` (same plan as first_per_key)."""
+    return _pick_per_key(df, key, [F.col(c).desc_nulls_last() for c in order])
 
 
 def typed_rows(df: DataFrame, required: Sequence[str] = config.REQUIRED_COLUMNS) -> DataFrame:
@@ -134,33 +133,32 @@ def quarantine_reasons(
     Rejected rows plus clean rows give back all raw rows. All raw columns
     are kept, plus `reason`.
 
-    The kept listing per track comes from an aggregation joined back on the
-    key, so no window ever holds all listings of a hot track id; only the
-    copies of each kept line are numbered.
+    One pass: each row is joined (NULL-safe, left) to its track's kept
+    listing, found with the map-side-limited first_per_key, and copies of
+    a line are numbered by a window over the near-unique line key, so no
+    window ever holds all listings of a hot track id.
     """
     columns = df.columns
-    flagged = df.withColumn("_missing", missing_flag(df, required)).withColumn(
-        "_pop", parse_whole_number("popularity")
-    )
+    missing = missing_flag(df, required)
+    pop = parse_whole_number("popularity")
+    flagged = df.withColumn("_missing", missing).withColumn("_pop", pop)
     typed = flagged.filter(~F.col("_missing") & F.col("_pop").isNotNull())
-    order_struct = F.struct(*[F.col(c) for c in order])
-    winners = typed.groupBy(F.col(key).alias("_wkey")).agg(F.min(order_struct).alias("_wins"))
-    joined = typed.join(winners, typed[key].eqNullSafe(winners["_wkey"]), "inner")
-    is_winner_line = F.struct(*[F.col(c) for c in order]) == F.col("_wins")
-    winner_lines = joined.filter(is_winner_line)
-    losers = joined.filter(~is_winner_line).select(*columns).withColumn("reason", F.lit("duplicate"))
-    copy_no = F.row_number().over(Window.partitionBy(*line_key).orderBy(F.lit(1)))
-    numbered = winner_lines.withColumn("_copy", copy_no)
-    extra_copies = numbered.filter(F.col("_copy") > 1).select(*columns).withColumn("reason", F.lit("duplicate"))
-    in_range = in_valid_range(popularity=F.col("_pop"))
-    out_of_range = (
-        numbered.filter((F.col("_copy") == 1) & ~in_range).select(*columns).withColumn("reason", F.lit("out_of_range"))
+    winners = first_per_key(typed.select(key, *order), key, order).select(
+        F.col(key).alias("_wkey"), *[F.col(c).alias(f"_w_{c}") for c in order]
     )
-    early = flagged.filter(F.col("_missing") | F.col("_pop").isNull()).select(
-        *columns,
-        F.when(F.col("_missing"), F.lit("missing")).otherwise(F.lit("bad_popularity")).alias("reason"),
+    copy_no = F.row_number().over(Window.partitionBy(*line_key).orderBy(F.lit(1)))
+    numbered = flagged.withColumn("_copy", copy_no)
+    joined = numbered.join(winners, numbered[key].eqNullSafe(winners["_wkey"]), "left")
+    is_kept_line = F.lit(True)
+    for c in order:
+        is_kept_line = is_kept_line & F.col(c).eqNullSafe(F.col(f"_w_{c}"))
+    reason = (
+        F.when(F.col("_missing"), F.lit("missing"))
+        .when(F.col("_pop").isNull(), F.lit("bad_popularity"))
+        .when(~is_kept_line | (F.col("_copy") > 1), F.lit("duplicate"))
+        .when(~in_valid_range(popularity=F.col("_pop")), F.lit("out_of_range"))
     )
-    return early.unionByName(losers).unionByName(extra_copies).unionByName(out_of_range)
+    return joined.select(*columns, reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def row_funnel(

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,11 +65,12 @@ def merge_into(
     both = current.withColumn("_src", F.lit(0)).select(*columns, BUCKET, "_src").unionByName(
         tagged.select(*columns, BUCKET, "_src")
     )
-    rank = F.struct(*[F.col(c) for c in order], F.col("_src") * -1) if order else F.struct(F.col("_src"))
-    row = F.struct(*[F.col(c) for c in columns], F.col(BUCKET))
-    merged = both.groupBy(key).agg(F.max_by(row, rank).alias("_row")).select(
-        *[F.col("_row").getField(c).alias(c) for c in columns], F.col("_row").getField(BUCKET).alias(BUCKET)
-    )
+    if order:
+        rank = [F.col(c).desc_nulls_last() for c in order] + [F.col("_src").asc()]
+    else:
+        rank = [F.col("_src").desc()]
+    pick = F.row_number().over(Window.partitionBy(key).orderBy(*rank))
+    merged = both.withColumn("_pick", pick).filter(F.col("_pick") == 1).select(*columns, BUCKET)
     merged = merged.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")

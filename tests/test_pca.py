@@ -54,3 +54,20 @@ def test_explained_variance_and_loadings(spark, fitted):
     assert len(loadings) == 8 * len(cols)
     for k in range(1, 9):
         assert sum(r.loading**2 for r in loadings if r.component == k) == pytest.approx(1.0)
+
+
+def test_pipeline_scaling_matches_aggregate_scaling(spark):
+    from cadence import config
+    from cadence.operators import cleaning, features
+
+    clean = features.derive_features(cleaning.clean_tracks(tables.track_rows(spark, sf_dir("sf0.001"))))
+    clean = clean.withColumn("constant", clean.popularity * 0.0)
+    names = list(config.MODEL_FEATURES) + ["constant"]
+    by_pipeline, _ = features.scale_with_pipeline(clean, names)
+    by_aggregate = features.apply_scaler(clean, features.fit_scaler(clean, names))
+    a = {r.track_id: r for r in by_pipeline.collect()}
+    b = {r.track_id: r for r in by_aggregate.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        for n in names:
+            assert a[k]["feat_" + n] == pytest.approx(b[k]["feat_" + n], abs=1e-9)

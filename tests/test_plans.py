@@ -12,11 +12,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_cleaning_runs_without_python_or_windows(spark):
+def test_cleaning_runs_without_python_and_limits_groups_map_side(spark):
     clean = features.derive_features(cleaning.clean_tracks(tables.track_rows(spark, sf_dir("sf0.001"))))
     plan = _plan(clean)
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "Window" not in plan
+    assert "WindowGroupLimit" in plan
 
 
 def test_scan_reads_only_needed_columns(spark):
