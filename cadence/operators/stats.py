@@ -10,6 +10,7 @@ small table. Grouped variants (per genre) add a `groupBy`, never a join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -182,61 +183,61 @@ def class_weights(df: DataFrame, label: str = "liked") -> DataFrame:
 
 
 def covariance_stats(df: DataFrame, features: Sequence[str]) -> dict:
-    """Row count, means, sample variances and pairwise sample covariances in one pass.
+    """Row count, means and the sample covariance matrix, in two light passes.
 
+    The first pass takes the means; the second sums products of centred
+    values (plain sums, which aggregate with small fixed buffers and
+    generated code). Centring first keeps the sums free of the
+    cancellation that raw sums of products suffer when means are large.
     The result holds O(features^2) numbers, independent of the row count.
     """
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, a in enumerate(features):
-        aggs.append(F.avg(a).alias(f"m_{i}"))
-        for j in range(i, len(features)):
-            aggs.append(F.covar_samp(a, features[j]).alias(f"c_{i}_{j}"))
-    row = df.agg(*aggs).first()
+    features = list(features)
     k = len(features)
+    first = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(features)]).first()
+    n = int(first["n"])
+    means = [first[f"m_{i}"] for i in range(k)]
+    if n == 0 or any(m is None for m in means):
+        return {"n": n, "means": means, "cov": [[None] * k for _ in range(k)]}
+    centred = [F.col(c) - F.lit(float(m)) for c, m in zip(features, means)]
+    aggs = [F.sum(centred[i]).alias(f"s_{i}") for i in range(k)]
+    for i in range(k):
+        for j in range(i, k):
+            aggs.append(F.sum(centred[i] * centred[j]).alias(f"p_{i}_{j}"))
+    row = df.agg(*aggs).first()
     cov = [[None] * k for _ in range(k)]
     for i in range(k):
         for j in range(i, k):
-            cov[i][j] = cov[j][i] = row[f"c_{i}_{j}"]
-    return {"n": int(row["n"]), "means": [row[f"m_{i}"] for i in range(k)], "cov": cov}
+            value = None
+            if n > 1:
+                value = (row[f"p_{i}_{j}"] - row[f"s_{i}"] * row[f"s_{j}"] / n) / (n - 1)
+            cov[i][j] = cov[j][i] = value
+    return {"n": n, "means": means, "cov": cov}
 
 
 def correlation_matrix(df: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation and sample covariance for every ordered pair of features.
 
-    One aggregation computes each unordered pair once, packed into arrays;
-    the ordered pairs are then generated from the single result row by
-    index arithmetic, which keeps the generated code small. The diagonal
+    The covariance matrix comes from covariance_stats (two aggregation
+    passes); the features^2 result rows are built from it. The diagonal
     correlation is exactly 1 unless the column is constant (then NULL, as
     for every pair involving it).
     """
     features = list(features or feature_columns(df.columns))
-    k = len(features)
-    pair_cov = []
+    cov = covariance_stats(df, features)["cov"]
+    rows = []
     for i, a in enumerate(features):
-        for j in range(i, k):
-            pair_cov.append(F.covar_samp(a, features[j]))
-    wide = df.agg(
-        F.array(*pair_cov).alias("_cov"),
-        F.array(*[F.stddev_samp(a) for a in features]).alias("_sd"),
-    )
-    names = F.array(*[F.lit(strip_prefix(f)) for f in features])
-    pairs = wide.select("_cov", "_sd", F.explode(F.sequence(F.lit(0), F.lit(k * k - 1))).alias("_p"))
-    i = F.floor(F.col("_p") / k).cast("int")
-    j = (F.col("_p") % k).cast("int")
-    lo, hi = F.least(i, j), F.greatest(i, j)
-    # Position of the unordered pair (lo, hi) in the upper-triangle packing.
-    tri = lo * k - (lo * (lo - 1)) / 2 + (hi - lo)
-    cov = F.element_at(F.col("_cov"), tri.cast("int") + 1)
-    si = F.element_at(F.col("_sd"), i + 1)
-    sj = F.element_at(F.col("_sd"), j + 1)
-    constant = si.isNull() | sj.isNull() | (si == 0) | (sj == 0)
-    corr = F.when(i == j, F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / (si * sj))))
-    return pairs.select(
-        F.element_at(names, i + 1).alias("feature_a"),
-        F.element_at(names, j + 1).alias("feature_b"),
-        cov.alias("covariance"),
-        F.when(constant, F.lit(None).cast("double")).otherwise(corr).alias("correlation"),
-    )
+        for j, b in enumerate(features):
+            c = cov[i][j]
+            vi, vj = cov[i][i], cov[j][j]
+            if vi is None or vj is None or vi <= 0 or vj <= 0:
+                corr = None
+            elif i == j:
+                corr = 1.0
+            else:
+                corr = max(-1.0, min(1.0, c / math.sqrt(vi * vj)))
+            rows.append((strip_prefix(a), strip_prefix(b), c, corr))
+    schema = "feature_a string, feature_b string, covariance double, correlation double"
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 # DuckDB reference for class_weights over a `track_features` view.
