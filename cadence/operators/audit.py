@@ -142,6 +142,27 @@ def class_balance_by_group(df: DataFrame, group: str = "track_genre", label: str
     )
 
 
+def artist_summary(clean: DataFrame, artists: str = "artists", separator: str = ";") -> DataFrame:
+    """Per credited artist: clean tracks, liked tracks, liked share, mean popularity and engagement.
+
+    The artists text is split on the separator and each name trimmed;
+    empty names are skipped. Grouping by artist is a hash aggregation with
+    map-side partial aggregation, so an artist credited on a large share
+    of tracks is summed within each task before the shuffle.
+    """
+    names = F.explode(F.split(F.col(artists), F.lit(separator), -1)).alias("_artist")
+    credited = clean.select(names, "popularity", "engagement_score", "liked").withColumn(
+        "artist", F.trim(F.col("_artist"))
+    ).filter(F.col("artist") != "")
+    return credited.groupBy("artist").agg(
+        F.count(F.lit(1)).cast("long").alias("tracks"),
+        F.count_if(F.col("liked") == 1).cast("long").alias("liked"),
+        (F.count_if(F.col("liked") == 1) / F.count(F.lit(1))).alias("liked_share"),
+        F.avg("popularity").alias("mean_popularity"),
+        F.avg("engagement_score").alias("mean_engagement"),
+    )
+
+
 class FeatureTableInvalid(ValueError):
     """The feature table breaks a rule that training relies on."""
 

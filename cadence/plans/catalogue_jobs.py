@@ -122,3 +122,9 @@ def top_liked_by_engagement(spark: SparkSession, data_dir: str, k: int = 10) ->
         F.col("rank").cast("int"), "track_id", "track_name", "artists", "track_genre", "popularity", "engagement_score"
     )
 
+
+
+def artist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per credited artist of the clean catalogue: tracks, liked share, mean popularity and engagement."""
+    clean = features.derive_features(cleaning.clean_tracks(tables.track_rows(spark, data_dir)))
+    return audit.artist_summary(clean)
