@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -18,14 +19,22 @@ class SharedFolderMissing(RuntimeError):
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder (spark.checkpoint.dir)."""
+    """The session's shared folder for checkpoints and job output.
+
+    In order: `spark.checkpoint.dir`; a folder set at runtime through
+    SparkContext.setCheckpointDir; otherwise a folder inside the session's
+    warehouse (`spark.sql.warehouse.dir`), which a cluster keeps on shared
+    storage.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    # A folder given at runtime through SparkContext.setCheckpointDir.
     runtime = spark.sparkContext.getCheckpointDir()
     if runtime:
         return runtime.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse:
+        return warehouse.rstrip("/") + "/cadence-work"
     raise SharedFolderMissing(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )
@@ -48,3 +57,18 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     digest = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "cadence", job, digest)
+
+
+def materialize(df, label: str = "table"):
+    """Writes `df` as a Parquet table under the shared folder and returns it read back.
+
+    This cuts the lineage like `checkpoint()`, but stores columnar files
+    instead of serialised rows, so writing and re-reading are cheaper and
+    later scans prune columns. Each call gets its own folder under
+    `<shared>/cadence/scratch`; like checkpoint files, these are left for
+    the shared folder's retention policy to expire.
+    """
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), "cadence", "scratch", f"{label}-{uuid.uuid4().hex}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -4,8 +4,9 @@ The target table is partitioned by a hash bucket of its key. A merge reads
 only the buckets the batch touches (static partition pruning on a list of
 at most `buckets` ids), combines them with the batch, keeps one row per
 key and overwrites just those buckets (dynamic partition overwrite). The
-merged rows are checkpointed into the shared folder first, so the write
-never reads the files it replaces.
+merged rows are first written as a scratch table in the shared folder, so
+the final write never reads the files it replaces. Size `buckets` so one
+bucket of the table is about one file (e.g. table size / 128 MB).
 
 Two policies exist: keep the row that is latest in a given order (so a
 stored row is replaced only by a later one), or let the batch replace
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadence.session import ensure_checkpoint_dir
+from cadence.session import ensure_checkpoint_dir, materialize
 
 BUCKET = "_bucket"
 
@@ -57,21 +58,27 @@ def merge_into(
     ensure_checkpoint_dir(spark)
     columns = updates.columns
     tagged = updates.withColumn(BUCKET, bucket_of(key, buckets)).withColumn("_src", F.lit(1))
-    tagged = tagged.checkpoint(eager=True)
-    touched = [r[BUCKET] for r in tagged.select(BUCKET).distinct().collect()]
+    tagged = tagged.persist()
+    touched = sorted(r[BUCKET] for r in tagged.select(BUCKET).distinct().collect())
     if not touched:
+        tagged.unpersist()
         return 0
     current = read_table(updates.schema, path, spark).filter(F.col(BUCKET).isin(touched))
     both = current.withColumn("_src", F.lit(0)).select(*columns, BUCKET, "_src").unionByName(
         tagged.select(*columns, BUCKET, "_src")
     )
+    # Hash-partitioning on the bucket also clusters by (bucket, key), so the
+    # window below needs no further shuffle and each bucket is written by
+    # one task.
+    both = both.repartition(len(touched), BUCKET)
     if order:
         rank = [F.col(c).desc_nulls_last() for c in order] + [F.col("_src").asc()]
     else:
         rank = [F.col("_src").desc()]
-    pick = F.row_number().over(Window.partitionBy(key).orderBy(*rank))
+    pick = F.row_number().over(Window.partitionBy(BUCKET, key).orderBy(*rank))
     merged = both.withColumn("_pick", pick).filter(F.col("_pick") == 1).select(*columns, BUCKET)
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged, "merge")
+    tagged.unpersist()
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

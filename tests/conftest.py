@@ -57,32 +57,46 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, places: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, places)
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if getattr(v, "tzinfo", None) is not None:
+        return v.replace(tzinfo=None)
     return v
 
 
-def normalise_rows(rows, places: int = 6):
-    out = [tuple(_norm(v, places) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+def _sort_key(row):
+    """Orders rows by their non-float values first, then by floats rounded coarsely."""
+    exact = tuple((x is None, str(x)) for x in row if not isinstance(x, float))
+    approx = tuple(round(x, 4) for x in row if isinstance(x, float))
+    return exact, approx
+
+
+def normalise_rows(rows):
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
 
 
 def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(spark_df, duck_rows, places: int = 6):
-    got = normalise_rows(spark_rows(spark_df), places)
-    want = normalise_rows(duck_rows, places)
+def _same(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y, tol) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
+    return a == b
+
+
+def assert_same_rows(spark_df, duck_rows, tol: float = 1e-9):
+    got = normalise_rows(spark_rows(spark_df))
+    want = normalise_rows(duck_rows)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _same(g, w, tol), f"{g} != {w}"
