@@ -108,3 +108,24 @@ def test_very_long_fields_parse(spark):
     got = {r.track_id: r.track_name for r in csv_lines.parsed_rows(lines).collect()}
     assert got["t1"] == 'ab"c, ' * 8_000 and got["t2"] == long_plain
     assert {r.line_no: r.reason for r in csv_lines.quarantined(lines).collect()} == {4: "unterminated_quote"}
+
+
+def test_random_rows_round_trip_through_the_parser(spark):
+    import io
+    import random
+
+    # Made-up field values mixing the characters that need quoting.
+    rng = random.Random(7)
+    pieces = ["a", "Z", " ", ",", '"', "ü", "星", "🌙", "x y", "''", "0.5"]
+    header = ["track_id", "artists", "track_name", "popularity", "track_genre"]
+    rows, expected = [("r.csv", 1, ",".join(header))], {}
+    for i in range(2, 302):
+        values = [f"id{i}"] + ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 6))) for _ in range(4)]
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(values)
+        rows.append(("r.csv", i, buf.getvalue()))
+        expected[i] = [v or None for v in values]
+    lines = spark.createDataFrame(rows, tables.TRACK_CSV_LINES_SCHEMA)
+    got = {r.line_no: [r[c] for c in header] for r in csv_lines.parsed_rows(lines).collect()}
+    assert csv_lines.quarantined(lines).count() == 0
+    assert got == expected
