@@ -102,3 +102,10 @@ def test_clean_tracks_matches_sql(spark, folder):
     got = jobs.clean_tracks(spark, sf_dir(folder))
     want = duck(sf_dir(folder)).execute(cleaning.CLEAN_TRACKS_SQL).fetchall()
     assert_same_rows(got.select(*TRACK_ROWS_SCHEMA.fieldNames()), want)
+
+
+def test_cleaning_is_idempotent(spark):
+    raw = _raw(spark, EDGE_ROWS)
+    once = cleaning.clean_tracks(raw)
+    again = cleaning.clean_tracks(once.withColumn("popularity", F.col("popularity").cast("string")))
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)

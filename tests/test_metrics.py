@@ -98,3 +98,10 @@ def test_held_out_counts_repeats_once(spark, scored):
     doubled = scored.unionByName(scored)
     assert metrics.held_out(doubled).count() == len(FIXTURE)
     assert metrics.held_out(doubled.withColumn("split", F.lit("cv")), "test").count() == 0
+
+
+def test_confusion_cells_sum_to_rows(spark):
+    test = metrics.held_out(tables.track_scores(spark, sf_dir("sf0.01")))
+    cells = metrics.confusion_matrix(metrics.confusion_counts(test)).groupBy("model").agg(F.sum("rows").alias("n"))
+    sizes = test.groupBy("model").count()
+    assert {r.model: r.n for r in cells.collect()} == {r.model: r["count"] for r in sizes.collect()}
