@@ -146,7 +146,9 @@ def artist_summary(clean: DataFrame, artists: str = "artists", separator: str =
     """Per credited artist: clean tracks, liked tracks, liked share, mean popularity and engagement.
 
     The artists text is split on the separator and each name trimmed;
-    empty names are skipped. Grouping by artist is a hash aggregation with
+    empty names are skipped. The engagement mean is accumulated exactly, as
+    a decimal, so it does not depend on summation order. Grouping by artist
+    is a hash aggregation with
     map-side partial aggregation, so an artist credited on a large share
     of tracks is summed within each task before the shuffle.
     """
@@ -159,7 +161,9 @@ def artist_summary(clean: DataFrame, artists: str = "artists", separator: str =
         F.count_if(F.col("liked") == 1).cast("long").alias("liked"),
         (F.count_if(F.col("liked") == 1) / F.count(F.lit(1))).alias("liked_share"),
         F.avg("popularity").alias("mean_popularity"),
-        F.avg("engagement_score").alias("mean_engagement"),
+        # Summed as an exact decimal: scores lie on a fine grid, so float
+        # summation order would otherwise show in the last digits.
+        F.avg(F.col("engagement_score").cast("decimal(24,12)")).cast("double").alias("mean_engagement"),
     )
 
 
