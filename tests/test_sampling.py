@@ -82,3 +82,9 @@ def test_running_sums_match_prefix_sums(spark):
         acc_n += r.n
     t = totals.first()
     assert t.pos == acc_pos and t.n == acc_n
+
+
+def test_bucket_bits_scale_with_rows():
+    assert sampling.bucket_bits(3_000) == 4
+    assert sampling.bucket_bits(10**10) == 17
+    assert sampling.bucket_bits(10**14) == 20
