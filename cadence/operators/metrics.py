@@ -155,7 +155,9 @@ def score_counts(df: DataFrame, groups: Sequence[str] = (MODEL,), label: str = L
 
 
 def _ranked_scores(df: DataFrame, groups: Sequence[str], label: str, score: str, bins: int):
-    per_score = score_counts(df, groups, label, score)
+    # Used by both the bucket offsets and the in-bucket windows: group the
+    # rows once.
+    per_score = score_counts(df, groups, label, score).persist()
     return running_sums(
         per_score, groups, score_bucket(score, bins), [F.col(score).asc()], ["pos", "neg", "one"]
     )
