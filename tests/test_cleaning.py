@@ -109,3 +109,17 @@ def test_cleaning_is_idempotent(spark):
     once = cleaning.clean_tracks(raw)
     again = cleaning.clean_tracks(once.withColumn("popularity", F.col("popularity").cast("string")))
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    # Made-up rows: one track id carries a third of the table, delivered over many days.
+    rows = [("hot", "H", "pop", "50", 0.5, -8.0, 120.0, f"f{i % 7}", 2 + i, 1 + i % 300) for i in range(600)]
+    rows += [(f"t{i}", "T", "pop", "70", 0.5, -8.0, 120.0, "g", 2 + i, 5) for i in range(1200)]
+    raw = _raw(spark, rows).repartition(9)
+    clean = cleaning.clean_tracks(raw)
+    hot = clean.filter(F.col("track_id") == "hot").collect()
+    assert clean.count() == 1201 and len(hot) == 1
+    assert (hot[0].delivered_at.day, hot[0].source_file, hot[0].line_no) == (6, "f0", 2)
+    rejected = cleaning.quarantine_reasons(raw)
+    assert rejected.filter(F.col("reason") == "duplicate").count() == 599
+    assert rejected.count() + clean.count() == raw.count()
