@@ -34,6 +34,10 @@ from cadence.streaming.merge import BUCKET, merge_into, read_table
 
 DEFAULT_BUCKETS = 64
 
+# Files per micro-batch: enough to amortise a batch's fixed cost over many
+# small delivery files, few enough to keep each merge small.
+FILES_PER_TRIGGER = 32
+
 FUNNEL_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),
@@ -45,8 +49,8 @@ FUNNEL_SCHEMA = T.StructType(
 )
 
 
-def stream_rows(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Delivery rows as a stream, one file per micro-batch by default.
+def stream_rows(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Delivery rows as a stream, up to `files_per_trigger` files per micro-batch.
 
     `path` is a folder of Parquet files, searched recursively (landing
     folders are usually nested by date); a single local file is streamed
@@ -92,7 +96,7 @@ def upsert_latest_listings(
     table_path: str,
     checkpoint_path: str,
     buckets: int = DEFAULT_BUCKETS,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
     order: Sequence[str] = config.DELIVERY_ORDER,
 ) -> None:
     """Runs the upsert stream over all files available now, then stops."""
@@ -111,7 +115,7 @@ def file_funnel_stream(
     table_path: str,
     checkpoint_path: str,
     buckets: int = DEFAULT_BUCKETS,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> None:
     """Runs the per-file funnel stream over all files available now, then stops."""
     counts = stream_rows(spark, source_path, files_per_trigger).groupBy("source_file").agg(

@@ -31,7 +31,7 @@ def test_upsert_keeps_latest_valid_listing_and_resumes(spark, scratch_dir):
     _write(spark, source, "f1", [_row("A", "50", "f1", 2, 2), _row("B", "40", "f1", 3, 2)])
     # Delivered earlier but arriving later: it must not replace A.
     _write(spark, source, "f2", [_row("A", "70", "f2", 2, 1), _row("D", "10", "f2", 3, 1)])
-    catalogue.upsert_latest_listings(spark, source, table, checkpoint, buckets=4)
+    catalogue.upsert_latest_listings(spark, source, table, checkpoint, buckets=4, files_per_trigger=1)
     first = {r.track_id: r.popularity for r in read_table(CLEAN_TRACK_ROWS_SCHEMA, table, spark).collect()}
     assert first == {"A": 50, "B": 40, "D": 10}
 
