@@ -132,21 +132,29 @@ def file_funnel_stream(
     _run(builder, checkpoint_path)
 
 
-def stream_upsert_tracks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The clean catalogue kept current from streamed delivery rows; returns the table."""
+def stream_upsert_tracks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """The clean catalogue kept current from streamed delivery rows; returns the table.
+
+    `buckets` fixes the table's hash layout on its first run; size it so a
+    bucket is about one file (table size / 128 MB).
+    """
     source = tables.table_path(data_dir, "track_rows")
     out = output_dir or job_dir(spark, "stream_upsert_tracks", source)
     table, checkpoint = os.path.join(out, "table"), os.path.join(out, "checkpoint")
-    upsert_latest_listings(spark, source, table, checkpoint)
+    upsert_latest_listings(spark, source, table, checkpoint, buckets=buckets)
     return read_table(tables.CLEAN_TRACK_ROWS_SCHEMA, table, spark).drop(BUCKET)
 
 
-def stream_file_funnel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_file_funnel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Per delivery file: rows received, invalid and valid, from a stream; returns the table."""
     source = tables.table_path(data_dir, "track_rows")
     out = output_dir or job_dir(spark, "stream_file_funnel", source)
     table, checkpoint = os.path.join(out, "table"), os.path.join(out, "checkpoint")
-    file_funnel_stream(spark, source, table, checkpoint)
+    file_funnel_stream(spark, source, table, checkpoint, buckets=buckets)
     stored = read_table(FUNNEL_SCHEMA, table, spark)
     return stored.select(
         "source_file",
