@@ -173,7 +173,7 @@ def class_weights(df: DataFrame, label: str = "liked") -> DataFrame:
     everything = Window.partitionBy(F.lit(1))
     n = F.sum("tracks").over(everything)
     n1 = F.sum(F.when(F.col(label) == 1, F.col("tracks"))).over(everything)
-    n0 = F.sum(F.when(F.col(label) == 0, F.col("tracks"))).over(everything)
+    n0 = F.coalesce(F.sum(F.when(F.col(label) == 0, F.col("tracks"))).over(everything), F.lit(0))
     return counts.select(
         label,
         F.col("tracks").cast("long"),

@@ -139,3 +139,9 @@ def test_class_balance_and_validation(spark):
     assert report.null_track_ids == 1 and report.repeated_track_ids == 1
     with pytest.raises(audit.FeatureTableInvalid):
         audit.check_feature_table(audit.validate_feature_table(df))
+
+
+def test_class_weights_with_one_class(spark):
+    only_liked = spark.createDataFrame([(1,), (1,)], "liked int")
+    r = stats.class_weights(only_liked).first()
+    assert r.forest_weight == pytest.approx(1.0) and r.boosted_weight == 0.0
