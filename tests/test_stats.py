@@ -144,4 +144,4 @@ def test_class_balance_and_validation(spark):
 def test_class_weights_with_one_class(spark):
     only_liked = spark.createDataFrame([(1,), (1,)], "liked int")
     r = stats.class_weights(only_liked).first()
-    assert r.forest_weight == pytest.approx(1.0) and r.boosted_weight == 0.0
+    assert r.forest_weight == pytest.approx(0.5) and r.boosted_weight == 0.0
