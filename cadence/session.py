@@ -1,8 +1,10 @@
 """Where jobs keep their durable intermediate and output files.
 
-Jobs write checkpoints, streaming state and result tables under the shared
-folder that the cluster names in `spark.checkpoint.dir`. The folder is read
-from the session; the library never picks a machine-local location.
+Jobs write checkpoints, intermediate tables, streaming state and result
+tables under the shared folder that the cluster names in
+`spark.checkpoint.dir`. The folder is read from the session; when it is
+unset, the session's warehouse folder (shared storage on a cluster) is
+used. The library never picks a temporary folder of its own.
 """
 
 from __future__ import annotations
