@@ -167,6 +167,47 @@ def artist_summary(clean: DataFrame, artists: str = "artists", separator: str =
     )
 
 
+PATH_DATE_PATTERN = r"(\d{4}/\d{2}/\d{2})"
+# The running number at the end of a delivery file's name, before its extension.
+SEQUENCE_PATTERN = r"(\d+)[^/\d]*$"
+
+
+def delivery_timeliness(df: DataFrame, file_col: str = "source_file", time_col: str = "delivered_at") -> DataFrame:
+    """Per delivery file: rows, first and last delivery, and whether it landed out of order.
+
+    Files are ordered by the running number at the end of their name (files
+    without one come first), then by path. A file landed out of order when
+    its first delivery is earlier than the latest first delivery of any file
+    before it in that order. Deduplication keeps a track's earliest
+    delivery, so rows of such files can win over listings that were
+    delivered in sequence. Rows are reduced to one per file first; the
+    running maximum uses buckets of 1,024 sequence numbers.
+    """
+    from cadence.operators.ordering import running_max_before
+
+    files = df.groupBy(file_col).agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.min(time_col).alias("first_delivered_at"),
+        F.max(time_col).alias("last_delivered_at"),
+    )
+    digits = F.regexp_extract(F.col(file_col), SEQUENCE_PATTERN, 1)
+    path_date = F.to_date(F.try_to_timestamp(F.regexp_extract(F.col(file_col), PATH_DATE_PATTERN, 1), F.lit("yyyy/MM/dd")))
+    files = files.withColumn("sequence", F.when(digits != "", digits.try_cast("long"))).withColumn("path_date", path_date)
+    bucket = F.coalesce(F.floor(F.col("sequence") / 1024), F.lit(-1)).cast("long")
+    order = [F.col("sequence").asc_nulls_first(), F.col(file_col).asc()]
+    ranked = running_max_before(files, bucket, order, "first_delivered_at", "latest_earlier_delivery")
+    return ranked.select(
+        file_col,
+        "sequence",
+        "path_date",
+        "rows",
+        "first_delivered_at",
+        "last_delivered_at",
+        "latest_earlier_delivery",
+        F.coalesce(F.col("first_delivered_at") < F.col("latest_earlier_delivery"), F.lit(False)).alias("out_of_order"),
+    )
+
+
 class FeatureTableInvalid(ValueError):
     """The feature table breaks a rule that training relies on."""
 
@@ -329,3 +370,21 @@ SELECT count(*) AS rows, 11 AS feature_columns, count(*) FILTER (WHERE liked = 1
                               GROUP BY track_id HAVING count(*) >= 2)) AS repeated_track_ids
 FROM f
 """
+
+DELIVERY_TIMELINESS_SQL = r"""
+WITH f AS (
+  SELECT source_file, count(*) AS rows, min(delivered_at) AS first_delivered_at, max(delivered_at) AS last_delivered_at
+  FROM track_rows GROUP BY source_file
+), g AS (
+  SELECT *, TRY_CAST(nullif(regexp_extract(source_file, '(\d+)[^/\d]*$', 1), '') AS BIGINT) AS sequence,
+         CAST(try_strptime(regexp_extract(source_file, '(\d{4}/\d{2}/\d{2})', 1), '%Y/%m/%d') AS DATE) AS path_date
+  FROM f
+), r AS (
+  SELECT *, max(first_delivered_at) OVER (ORDER BY sequence NULLS FIRST, source_file
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_earlier_delivery
+  FROM g
+)
+SELECT source_file, sequence, path_date, rows, first_delivered_at, last_delivered_at, latest_earlier_delivery,
+       coalesce(first_delivered_at < latest_earlier_delivery, false) AS out_of_order
+FROM r
+"""

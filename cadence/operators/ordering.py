@@ -85,3 +85,30 @@ def running_sums(
     )
     totals = per_bucket.groupBy(*groups).agg(*[F.sum(v).alias(v) for v in values])
     return out, totals
+
+
+def running_max_before(
+    df: DataFrame,
+    bucket: Column,
+    order: Sequence[Column],
+    value: str,
+    out: str,
+    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Adds `out`: the largest `value` over all rows strictly before each row.
+
+    Rows are ordered by (bucket, order); `bucket` must never decrease along
+    that order. The maximum of earlier buckets comes from a table with one
+    row per bucket, broadcast only after its size is checked.
+    """
+    bucketed = df.withColumn("_bucket", bucket)
+    per_bucket = bucketed.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
+    earlier = Window.partitionBy(F.lit(1)).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # The window spans the bucket table: one row per bucket.
+    offsets = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_omax"))
+    size = per_bucket.count()
+    side = F.broadcast(offsets) if size <= broadcast_row_limit else offsets
+    inside = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = bucketed.withColumn("_lmax", F.max(value).over(inside))
+    joined = local.join(side, "_bucket", "inner")
+    return joined.select(*df.columns, F.greatest(F.col("_omax"), F.col("_lmax")).alias(out))

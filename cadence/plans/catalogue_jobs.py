@@ -128,3 +128,8 @@ def artist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per credited artist of the clean catalogue: tracks, liked share, mean popularity and engagement."""
     clean = features.derive_features(cleaning.clean_tracks(tables.track_rows(spark, data_dir)))
     return audit.artist_summary(clean)
+
+
+def delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery file: rows, first and last delivery, and whether it landed out of order."""
+    return audit.delivery_timeliness(tables.track_rows(spark, data_dir))

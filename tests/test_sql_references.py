@@ -27,6 +27,7 @@ CASES = {
     "ingest_tracks": (ingest.ingest_tracks, features.INGEST_TRACKS_SQL),
     "top_liked_by_engagement": (catalogue_jobs.top_liked_by_engagement, features.TOP_LIKED_BY_ENGAGEMENT_SQL),
     "artist_summary": (catalogue_jobs.artist_summary, features.ARTIST_SUMMARY_SQL),
+    "delivery_timeliness": (catalogue_jobs.delivery_timeliness, audit.DELIVERY_TIMELINESS_SQL),
     "class_balance": (feature_jobs.class_balance, audit.CLASS_BALANCE_SQL),
     "class_balance_by_genre": (feature_jobs.class_balance_by_genre, audit.CLASS_BALANCE_BY_GENRE_SQL),
     "liked_tracks": (feature_jobs.liked_tracks, audit.LIKED_TRACKS_SQL),
