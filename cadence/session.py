@@ -2,9 +2,9 @@
 
 Jobs write checkpoints, intermediate tables, streaming state and result
 tables under the shared folder that the cluster names in
-`spark.checkpoint.dir`. The folder is read from the session; when it is
-unset, the session's warehouse folder (shared storage on a cluster) is
-used. The library never picks a temporary folder of its own.
+`spark.checkpoint.dir`. The folder is read from the session. Only a local
+session, where one machine is the whole cluster, may leave it unset; the
+session's warehouse folder is used then.
 """
 
 from __future__ import annotations
@@ -23,20 +23,19 @@ class SharedFolderMissing(RuntimeError):
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared folder for checkpoints and job output.
 
-    In order: `spark.checkpoint.dir`; a folder set at runtime through
-    SparkContext.setCheckpointDir; otherwise a folder inside the session's
-    warehouse (`spark.sql.warehouse.dir`), which a cluster keeps on shared
-    storage.
+    In order: `spark.checkpoint.dir`; the folder given to
+    SparkContext.setCheckpointDir; in a local session, a folder inside the
+    warehouse. The same settings give the same folder in every session.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    runtime = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    runtime = sc.getCheckpointDir()
     if runtime:
-        return runtime.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if warehouse:
-        return warehouse.rstrip("/") + "/cadence-work"
+        return os.path.dirname(runtime.rstrip("/"))  # Spark adds a folder of its own per session
+    if sc.master.split("[")[0] == "local":
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/cadence-work"
     raise SharedFolderMissing(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )
@@ -47,7 +46,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = shared_dir(spark)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
+        sc.setCheckpointDir(folder)
     return folder
 
 

@@ -8,7 +8,8 @@ import re
 import cadence
 
 ROOT = pathlib.Path(cadence.__file__).parent
-SOURCES = sorted(ROOT.glob("**/*.py"))
+# Corpus operators in cadence/llm may use Arrow batches; everything else stays inside Spark.
+SOURCES = sorted(p for p in ROOT.glob("**/*.py") if "llm" not in p.relative_to(ROOT).parts)
 
 
 def test_no_python_udfs():
