@@ -34,11 +34,11 @@ SEQUENCES_PER_BATCH = 64
 # Input bytes for one file, about.
 FILE_BYTES = 32 << 20
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, so that each word's ids can be cached."""
+    """Encodes texts with a tokenizer that ignores white space and letter case, so that each word's ids can be cached."""
 
     def __init__(self, definition: bytes):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks side by side
@@ -50,7 +50,7 @@ class WordEncoder:
 
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of a text and the end of the document."""
-        words = text.split()
+        words = text.lower().split()
         if missing := list(set(words).difference(self.cache)):
             if len(self.cache) + len(missing) > CACHED_WORDS:
                 self.cache.clear()
@@ -147,8 +147,8 @@ def write_token_files(
 ) -> DataFrame:
     """Encodes all texts and writes them in ascending order of their ids.
 
-    `tokenizer` is a tokenizer definition in JSON whose tokenizer drops white
-    space. Returns one row per file, in order: its path, that of its index,
+    `tokenizer` is the JSON definition of a tokenizer that drops white space
+    and turns letters to lower case. Returns one row per file, in order: its path, that of its index,
     and `start`, the number of ids in the files before it. A null text is an
     empty one, which has only the end token. Rows of equal ids stand in order
     of their text's hash, null ids first. An empty table gives no files.
