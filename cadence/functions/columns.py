@@ -15,7 +15,7 @@ from cadence import config
 
 # An optional minus sign followed by ASCII digits, the only accepted
 # spelling of a whole-number popularity.
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"\A-?[0-9]+\z"
 
 
 def col(c: str | Column) -> Column:

@@ -146,15 +146,15 @@ def artist_summary(clean: DataFrame, artists: str = "artists", separator: str =
     """Per credited artist: clean tracks, liked tracks, liked share, mean popularity and engagement.
 
     The artists text is split on the separator and each name trimmed;
-    empty names are skipped. The engagement mean is accumulated exactly, as
+    empty names are skipped, and an artist named twice on a track counts once. The engagement mean is accumulated exactly, as
     a decimal, so it does not depend on summation order. Grouping by artist
     is a hash aggregation with
     map-side partial aggregation, so an artist credited on a large share
     of tracks is summed within each task before the shuffle.
     """
-    names = F.explode(F.split(F.col(artists), F.lit(separator), -1)).alias("_artist")
-    credited = clean.select(names, "popularity", "engagement_score", "liked").withColumn(
-        "artist", F.trim(F.col("_artist"))
+    names = F.transform(F.split(F.col(artists), F.lit(separator), -1), lambda name: F.trim(name))
+    credited = clean.select(
+        F.explode(F.array_distinct(names)).alias("artist"), "popularity", "engagement_score", "liked"
     ).filter(F.col("artist") != "")
     return credited.groupBy("artist").agg(
         F.count(F.lit(1)).cast("long").alias("tracks"),
@@ -284,9 +284,7 @@ def check_feature_table(report: DataFrame, expected_features: int = len(config.M
 
 def class_counts(df: DataFrame, label: str = "liked") -> dict[int, int]:
     """Rows per label value; the result has one entry per class."""
-    rows = df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).limit(10_000).collect()
-    if len(rows) >= 10_000:
-        raise ValueError(f"column {label!r} has too many distinct values to be a class label")
+    rows = df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()
     return {r[label]: int(r["n"]) for r in rows}
 
 

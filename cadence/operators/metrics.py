@@ -168,6 +168,11 @@ def _side(totals: DataFrame) -> DataFrame:
     return F.broadcast(totals) if totals.count() <= BROADCAST_ROW_LIMIT else totals
 
 
+def _pairs(positives: str, negatives: Column) -> Column:
+    """Number of pairs as an exact decimal: billions of rows per class make more pairs than a long holds."""
+    return F.col(positives).cast("decimal(18,0)") * negatives.cast("decimal(19,0)")
+
+
 def roc_auc(
     df: DataFrame,
     groups: Sequence[str] = (MODEL,),
@@ -178,7 +183,7 @@ def roc_auc(
     """Exact AUC per group: P(positive outscores negative), ties half; NULL if a class is empty."""
     ranked, totals = _ranked_scores(df, groups, label, score, bins)
     # Twice the count of (positive, negative) pairs won by the positive, ties counted once.
-    wins2 = ranked.groupBy(*groups).agg(F.sum(F.col("pos") * (F.lit(2) * F.col("neg_before") + F.col("neg"))).alias("w2"))
+    wins2 = ranked.groupBy(*groups).agg(F.sum(_pairs("pos", F.lit(2) * F.col("neg_before") + F.col("neg"))).alias("w2"))
     t = totals.select(*groups, F.col("pos").alias("positives"), F.col("neg").alias("negatives"))
     out = _side(t).join(wins2, list(groups), "left")
     pairs = F.col("positives").cast("double") * F.col("negatives").cast("double")
@@ -247,8 +252,8 @@ def approx_roc_auc(
     summed = with_before.groupBy(*groups).agg(
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
-        F.sum(F.col("pos") * (F.lit(2) * F.col("_neg_before") + F.col("neg"))).alias("_w2"),
-        F.sum(F.when(F.col("_mixed"), F.col("pos") * F.col("neg")).otherwise(F.lit(0))).alias("_mixed_pairs"),
+        F.sum(_pairs("pos", F.lit(2) * F.col("_neg_before") + F.col("neg"))).alias("_w2"),
+        F.sum(F.when(F.col("_mixed"), _pairs("pos", F.col("neg"))).otherwise(F.lit(0))).alias("_mixed_pairs"),
     )
     pairs = F.col("positives").cast("double") * F.col("negatives").cast("double")
     approx = summed.select(

@@ -35,7 +35,7 @@ def liked_tracks(spark: SparkSession, data_dir: str, label: int = 1) -> DataFram
 
 def validate_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-off checks; raises when the table breaks a rule training relies on."""
-    report = audit.validate_feature_table(tables.track_features(spark, data_dir))
+    report = audit.validate_feature_table(spark.read.parquet(tables.table_path(data_dir, "track_features")))
     return audit.check_feature_table(report)
 
 

@@ -159,8 +159,9 @@ def _typed(value: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
         return F.when(F.lower(value) == "true", F.lit(True)).when(F.lower(value) == "false", F.lit(False))
     if isinstance(dtype, T.LongType):
-        return F.when(value.rlike(r"^-?[0-9]+$"), value.try_cast("long"))
-    return value.try_cast(dtype.simpleString())
+        return F.when(value.rlike(r"\A-?[0-9]+\z"), value.try_cast("long"))
+    # A cast would take the type suffix of "1.5f" or "12d" for part of a number.
+    return F.when(~value.rlike(r"[0-9.][dDfF]\s*\z"), value.try_cast(dtype.simpleString()))
 
 
 def parsed_rows(

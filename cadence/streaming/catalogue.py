@@ -30,7 +30,7 @@ from cadence.functions.columns import any_missing, in_valid_range, parse_whole_n
 from cadence.operators.cleaning import last_per_key
 from cadence.session import job_dir
 from cadence.sources import tables
-from cadence.streaming.merge import BUCKET, merge_into, read_table
+from cadence.streaming.merge import merge_into, read_table
 
 DEFAULT_BUCKETS = 64
 
@@ -59,12 +59,11 @@ def stream_rows(spark: SparkSession, path: str, files_per_trigger: int = FILES_P
     reader = (
         spark.readStream.schema(tables.TRACK_ROWS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("recursiveFileLookup", True)
     )
     if "://" not in path and os.path.isfile(path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
-    return reader.parquet(path)
+        return reader.parquet(os.path.dirname(path))
+    return reader.option("recursiveFileLookup", True).parquet(path)
 
 
 def invalid_flag(required: Sequence[str] = config.REQUIRED_COLUMNS):
@@ -144,7 +143,7 @@ def stream_upsert_tracks(
     out = output_dir or job_dir(spark, "stream_upsert_tracks", source)
     table, checkpoint = os.path.join(out, "table"), os.path.join(out, "checkpoint")
     upsert_latest_listings(spark, source, table, checkpoint, buckets=buckets)
-    return read_table(tables.CLEAN_TRACK_ROWS_SCHEMA, table, spark).drop(BUCKET)
+    return read_table(tables.CLEAN_TRACK_ROWS_SCHEMA, table, spark)
 
 
 def stream_file_funnel(

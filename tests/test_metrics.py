@@ -105,3 +105,8 @@ def test_confusion_cells_sum_to_rows(spark):
     cells = metrics.confusion_matrix(metrics.confusion_counts(test)).groupBy("model").agg(F.sum("rows").alias("n"))
     sizes = test.groupBy("model").count()
     assert {r.model: r.n for r in cells.collect()} == {r.model: r["count"] for r in sizes.collect()}
+
+
+def test_pairs_of_billions_of_rows_do_not_overflow(spark):
+    counts = spark.createDataFrame([(4_000_000_000, 8_000_000_000)], "pos long, neg long")
+    assert counts.select(F.sum(metrics._pairs("pos", F.col("neg")))).first()[0] == 32 * 10**18
