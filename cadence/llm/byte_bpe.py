@@ -13,6 +13,7 @@ import base64
 import os
 import sys
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -23,12 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadence.llm.common import as_bytes, read_table, with_columns
+from cadence.llm.common import RecentResults, as_bytes, read_table, with_columns
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# Pieces kept per worker process; the cache starts anew when it is full.
-CACHED_PIECES = 250_000
+# Merged pieces kept per worker process.
+CACHED_PIECES = 1_000_000
+
+# Pieces of more bytes keep their pairs in a heap while they are merged.
+SHORT_PIECE = 64
+
+NO_RANK = 1 << 62
 
 # Characters scanned together; texts are taken whole, so a longer one has a scan of its own.
 SCANNED_AT_ONCE = 1 << 20
@@ -186,28 +192,30 @@ def pieces_of(texts: list[bytes]) -> Iterator[list[bytes]]:
         i = j
 
 
-class _MergedPieces(dict):
-    """Packed token ids by piece, merged when a piece is first asked for."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, piece: bytes) -> bytes:
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        packed = self[piece] = np.array(merge(piece, self.ranks), "<i4").tobytes()
-        return packed
-
-
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one piece: the neighbouring pair of lowest rank merges, the leftmost first, until none is left.
-
-    Pairs wait in a heap, so even a piece of a million bytes takes little
-    more than linear time.
-    """
+    """Ids of one piece: the neighbouring pair of lowest rank merges, the leftmost first, until none is left."""
     if piece in ranks:
         return [ranks[piece]]
+    return (_merge_short if len(piece) <= SHORT_PIECE else _merge_long)(piece, ranks)
+
+
+def _merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Searches all pairs for each merge, which is fastest for words."""
+    parts = [piece[i : i + 1] for i in range(len(piece))]
+    pairs = [ranks.get(a + b, NO_RANK) for a, b in zip(parts, parts[1:])]
+    while pairs and (lowest := min(pairs)) != NO_RANK:
+        i = pairs.index(lowest)
+        parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        del pairs[i]
+        if i:
+            pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], NO_RANK)
+        if i < len(pairs):
+            pairs[i] = ranks.get(parts[i] + parts[i + 1], NO_RANK)
+    return [ranks[part] for part in parts]
+
+
+def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Pairs wait in a heap, so even a piece of a million bytes takes little more than linear time."""
     size = len(piece)
     end = list(range(1, size + 1))  # where the token that begins here ends; 0: it was merged away
     begin = list(range(-1, size))  # where the token before the one that begins here begins
@@ -236,7 +244,8 @@ class ByteBpe:
     """Encoder and decoder for one table of merge ranks: each token's bytes and its id."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.pieces = _MergedPieces(ranks)
+        self.ranks = ranks
+        self.pieces = RecentResults(lambda piece: array("i", merge(piece, ranks)).tobytes(), CACHED_PIECES)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.lengths = np.zeros(max(self.tokens, default=0) + 1, np.int64)
         for rank, token in self.tokens.items():
@@ -245,7 +254,7 @@ class ByteBpe:
     def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """The token ids of each text."""
         for pieces in pieces_of(texts):
-            yield np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), "<i4")
+            yield np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), np.int32)
 
     def offsets(self, ids: np.ndarray) -> np.ndarray:
         """The byte offset at which each token begins in its text."""

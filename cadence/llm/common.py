@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,3 +41,26 @@ def words_of(text: bytes) -> list[bytes]:
 def with_columns(batch: pa.RecordBatch, new: dict[str, pa.Array]) -> pa.RecordBatch:
     """The batch with more columns at its end."""
     return pa.RecordBatch.from_arrays([*batch.columns, *new.values()], [*batch.schema.names, *new])
+
+
+class RecentResults(dict):
+    """Results of a function by argument, of which those not asked for lately are dropped.
+
+    When half of `size` is reached, the entries become the older half, which
+    goes when the next one is full. An entry asked for again moves on.
+    """
+
+    def __init__(self, function: Callable[[bytes], bytes], size: int):
+        super().__init__()
+        self.function, self.half = function, size // 2
+        self.older: dict[bytes, bytes] = {}
+
+    def __missing__(self, argument: bytes) -> bytes:
+        if len(self) >= self.half:
+            self.older = dict(self)
+            self.clear()
+        result = self.older.get(argument)
+        if result is None:
+            result = self.function(argument)
+        self[argument] = result
+        return result

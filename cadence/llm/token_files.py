@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cadence.llm.common import as_bytes, read_table
+from cadence.llm.common import RecentResults, as_bytes, read_table
 from cadence.session import job_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -46,17 +46,17 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.end = np.array(END_OF_DOCUMENT, self.kind).tobytes()
-        self.cache: dict[bytes, bytes] = {}
+        self.cache = RecentResults(lambda word: self._encode_words([word])[0], CACHED_WORDS)
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [np.array(x.ids, self.kind).tobytes() for x in found]
 
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of a text and the end of the document."""
         words = text.lower().split()
-        if missing := list(set(words).difference(self.cache)):
-            if len(self.cache) + len(missing) > CACHED_WORDS:
-                self.cache.clear()
-                missing = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
-            self.cache.update((w, np.array(x.ids, self.kind).tobytes()) for w, x in zip(missing, found))
+        if missing := [w for w in set(words).difference(self.cache) if w not in self.cache.older]:
+            self.cache.update(zip(missing, self._encode_words(missing)))
         return np.frombuffer(b"".join(map(self.cache.__getitem__, words)) + self.end, self.kind)
 
 

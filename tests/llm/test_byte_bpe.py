@@ -21,7 +21,7 @@ def rank_lines():
 
 @pytest.fixture(scope="module")
 def known(rank_lines):
-    ranks = byte_bpe.encoder(rank_lines).pieces.ranks
+    ranks = byte_bpe.encoder(rank_lines).ranks
     return tiktoken.Encoding("known", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
