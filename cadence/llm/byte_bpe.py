@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadence.llm.common import RecentResults, as_bytes, read_table, with_columns
+from cadence.llm.common import RecentResults, as_bytes, read_table, small_batches, with_columns
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # Merged pieces kept per worker process.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 500_000
 
 # Pieces of more bytes keep their pairs in a heap while they are merged.
 SHORT_PIECE = 64
@@ -290,7 +290,7 @@ def encode_texts(documents: DataFrame, rank_lines: bytes, text_column: str = "te
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = list(bpe.encode(list(as_bytes(batch.column(text_column)))))
             new = dict(token_ids=_lists(ids), token_offsets=_lists([bpe.offsets(x) for x in ids]))
             yield with_columns(batch, new)
@@ -306,7 +306,7 @@ def decode_ids(encoded: DataFrame, rank_lines: bytes, ids_column: str = "token_i
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             lists = batch.column(ids_column)
             texts = [bpe.decode(x.values.to_numpy()) if x.is_valid else b"" for x in lists]
             yield with_columns(batch, dict(decoded=pa.array(texts, pa.binary())))
