@@ -7,17 +7,18 @@ is still reduced per task before the shuffle).
 
 The exact ROC curve and AUC need, for every distinct score, the class
 counts of all lower scores. Rows are first reduced to one row per
-(model, distinct score); running sums then use score-range buckets with
-per-bucket offsets (cadence.operators.ordering), so no window holds a
-whole model. The approximate AUC bins scores into a bounded number of
-bins and reports an exact error bound; a model whose bound exceeds the
-tolerance falls back to the exact method.
+(model, distinct score); running sums then use score bins with per-bin
+offsets (cadence.operators.ordering), so no window holds a whole model.
+The approximate AUC only counts rows per bin. Bin edges are quantiles of the
+scores, so bins stay evenly filled however crowded the scores are.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,11 @@ SCORE = "like_probability"
 LABEL = "liked"
 MODEL = "model"
 
+SCORE_BINS = 1000
+
+# An approximate quantile's rank is off by at most this part of the rows.
+QUANTILE_ACCURACY = 10_000
+
 
 def held_out(scores: DataFrame, split: str = "test", key: Sequence[str] = (MODEL, "track_id")) -> DataFrame:
     """Rows of one split, exact repeats once (rows equal in the key are copies)."""
@@ -139,10 +145,19 @@ def evaluation_summary(counts: DataFrame, auc: DataFrame, groups: Sequence[str]
     return summary.join(auc.select(*groups, "auc"), list(groups), "left")
 
 
-def score_bucket(score: str = SCORE, bins: int = 1 << 16) -> Column:
-    """Score-range bucket, monotone in the score; scores outside [0, 1] go to the end bins."""
-    b = F.floor(F.col(score) * F.lit(float(bins)))
-    return F.least(F.greatest(b, F.lit(0)), F.lit(bins)).cast("long")
+def with_score_bins(df: DataFrame, groups: Sequence[str], score: str = SCORE, bins: int = SCORE_BINS) -> DataFrame:
+    """Adds `_bin`, which never falls as the score rises, with edges taken from the scores themselves.
+
+    Edges are approximate quantiles of every group's scores: bins + 1 numbers
+    per group, and a group is a model, so they pass through the driver. Each
+    edge is a bin of its own, so a frequent score shares it with no other.
+    Every other bin holds at most about 1 / bins of a group's rows.
+    """
+    shares = [i / bins for i in range(bins + 1)]
+    quantiles = df.groupBy(*groups).agg(F.percentile_approx(score, shares, QUANTILE_ACCURACY).alias("edges")).collect()
+    edges = {e for row in quantiles for e in row["edges"] or () if not math.isnan(e)}
+    splits = sorted({-math.inf, 0.0, math.inf} | edges | {math.nextafter(e, math.inf) for e in edges})
+    return Bucketizer(splits=splits, inputCol=score, outputCol="_bin", handleInvalid="keep").transform(df)
 
 
 def score_counts(df: DataFrame, groups: Sequence[str] = (MODEL,), label: str = LABEL, score: str = SCORE) -> DataFrame:
@@ -158,9 +173,8 @@ def _ranked_scores(df: DataFrame, groups: Sequence[str], label: str, score: str,
     # Used by both the bucket offsets and the in-bucket windows: group the
     # rows once.
     per_score = score_counts(df, groups, label, score).persist()
-    return running_sums(
-        per_score, groups, score_bucket(score, bins), [F.col(score).asc()], ["pos", "neg", "one"]
-    )
+    binned = with_score_bins(per_score, groups, score, bins)
+    return running_sums(binned, groups, F.col("_bin"), [F.col(score).asc()], ["pos", "neg", "one"])
 
 
 def _side(totals: DataFrame) -> DataFrame:
@@ -178,7 +192,7 @@ def roc_auc(
     groups: Sequence[str] = (MODEL,),
     label: str = LABEL,
     score: str = SCORE,
-    bins: int = 1 << 16,
+    bins: int = SCORE_BINS,
 ) -> DataFrame:
     """Exact AUC per group: P(positive outscores negative), ties half; NULL if a class is empty."""
     ranked, totals = _ranked_scores(df, groups, label, score, bins)
@@ -200,7 +214,7 @@ def roc_curve(
     groups: Sequence[str] = (MODEL,),
     label: str = LABEL,
     score: str = SCORE,
-    bins: int = 1 << 16,
+    bins: int = SCORE_BINS,
 ) -> DataFrame:
     """ROC points per group: point 0 at (0, 0), then one per distinct score from the highest."""
     ranked, totals = _ranked_scores(df, groups, label, score, bins)
@@ -228,47 +242,59 @@ def approx_roc_auc(
     groups: Sequence[str] = (MODEL,),
     label: str = LABEL,
     score: str = SCORE,
-    bins: int = 1 << 14,
-    tolerance: float = 0.002,
+    bins: int = SCORE_BINS,
 ) -> DataFrame:
-    """AUC per group from score bins, within `tolerance` of the exact value.
-
-    Pairs in different bins are ordered exactly; pairs inside one bin are
-    counted as ties. That is exact when the bin holds a single distinct
-    score, and otherwise errs by at most half of the bin's pairs. The bound
-    is computed alongside; groups whose bound exceeds the tolerance are
-    recomputed exactly. Work is one aggregation to at most `bins + 1` rows
-    per group, then a window over that bounded table.
+    """AUC per group from counts per score bin, within 0.002 of the exact value.
+
+    Pairs in different bins are ordered exactly, and pairs inside one bin
+    count as ties, which is true of a bin with a single score. The error is
+    at most half the share of pairs inside the other bins. As the larger
+    class has at least half the rows, that is at most the share of rows in
+    the fullest of these bins: about 1 / bins + 2 / QUANTILE_ACCURACY.
     """
-    b = score_bucket(score, bins)
-    per_bin = df.groupBy(*groups, b.alias("_bin")).agg(
+    per_bin = with_score_bins(df, groups, score, bins).groupBy(*groups, "_bin").agg(
         F.count_if(F.col(label) == 1).cast("long").alias("pos"),
         F.count_if(F.col(label) == 0).cast("long").alias("neg"),
-        (F.min(score) < F.max(score)).alias("_mixed"),
     )
-    # The window spans one group's bins: at most bins + 1 rows.
+    # The window spans one group's bins, whose number does not grow with the rows.
     earlier = Window.partitionBy(*groups).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     with_before = per_bin.withColumn("_neg_before", F.coalesce(F.sum("neg").over(earlier), F.lit(0)))
     summed = with_before.groupBy(*groups).agg(
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
         F.sum(_pairs("pos", F.lit(2) * F.col("_neg_before") + F.col("neg"))).alias("_w2"),
-        F.sum(F.when(F.col("_mixed"), _pairs("pos", F.col("neg"))).otherwise(F.lit(0))).alias("_mixed_pairs"),
     )
     pairs = F.col("positives").cast("double") * F.col("negatives").cast("double")
-    approx = summed.select(
+    return summed.select(
         *groups,
         F.col("positives").cast("long"),
         F.col("negatives").cast("long"),
         F.when(pairs > 0, F.col("_w2").cast("double") / (F.lit(2.0) * pairs)).alias("auc"),
-        F.when(pairs > 0, F.col("_mixed_pairs").cast("double") / (F.lit(2.0) * pairs)).otherwise(F.lit(0.0)).alias("_bound"),
-    ).persist()
-    loose = approx.filter(F.col("_bound") > F.lit(tolerance)).select(*groups)
-    if loose.limit(1).count() == 0:
-        return approx.drop("_bound")
-    exact = roc_auc(df.join(loose, list(groups), "left_semi"), groups, label, score)
-    tight = approx.filter(F.col("_bound") <= F.lit(tolerance)).drop("_bound")
-    return tight.unionByName(exact)
+    )
+
+
+def best_thresholds(
+    df: DataFrame, groups: Sequence[str] = (MODEL,), label: str = LABEL, score: str = SCORE, bins: int = SCORE_BINS
+) -> DataFrame:
+    """Per group the cut-off (liked when score >= threshold) of the highest F1, the highest cut-off on a tie."""
+    ranked, totals = _ranked_scores(df, groups, label, score, bins)
+    sums = totals.select(*groups, F.col("pos").alias("_P"), F.col("neg").alias("_N"))
+    f1 = f1_expr(F.col("_P") - F.col("pos_before"), F.col("_N") - F.col("neg_before"), F.col("pos_before"))
+    best = F.max(F.struct(f1.alias("f1"), F.col(score).alias("threshold"))).alias("_best")
+    return ranked.join(_side(sums), list(groups)).groupBy(*groups).agg(best).select(*groups, "_best.threshold", "_best.f1")
+
+
+def f1_at_thresholds(df: DataFrame, thresholds: DataFrame, group: str = MODEL, label: str = LABEL, score: str = SCORE) -> DataFrame:
+    """Per group the F1 at its own threshold and at the default one."""
+
+    def f1(chosen: Column) -> Column:
+        liked = F.col(label) == 1
+        return f1_expr(F.count_if(chosen & liked), F.count_if(chosen & ~liked), F.count_if(~chosen & liked))
+
+    return df.join(thresholds.select(group, "threshold"), group).groupBy(group).agg(
+        f1(F.col(score) >= F.col("threshold")).alias("tuned_f1"),
+        f1(F.col(score) > F.lit(config.DECISION_THRESHOLD)).alias("default_f1"),
+    )
 
 
 def fold_f1(counts: DataFrame, group: str = MODEL, fold: str = "fold") -> DataFrame:
@@ -433,3 +459,27 @@ SELECT model, fold, rows, f1, avg(f1) OVER (PARTITION BY model) AS mean_f1,
        stddev_pop(f1) OVER (PARTITION BY model) AS std_f1
 FROM f
 """
+
+TUNE_THRESHOLD_SQL = """
+WITH s AS (SELECT DISTINCT model, track_id, split, liked, like_probability AS p FROM track_scores),
+cuts AS (
+  SELECT c.model, c.p AS t,
+         count(*) FILTER (s.liked = 1 AND s.p >= c.p) AS tp,
+         count(*) FILTER (s.liked = 0 AND s.p >= c.p) AS fp,
+         count(*) FILTER (s.liked = 1 AND s.p < c.p) AS fn
+  FROM (SELECT DISTINCT model, p FROM s WHERE split = 'cv') c JOIN s ON s.model = c.model AND s.split = 'cv'
+  GROUP BY ALL
+), best AS (
+  SELECT model, t AS threshold, CASE WHEN tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS cv_f1
+  FROM cuts QUALIFY row_number() OVER (PARTITION BY model ORDER BY cv_f1 DESC, t DESC) = 1
+), tested AS (
+  SELECT model, count(*) AS n, count(*) FILTER (liked = 1) AS positives,
+         count(*) FILTER (p >= threshold) AS chosen, count(*) FILTER (p >= threshold AND liked = 1) AS hits,
+         count(*) FILTER (p > 0.5) AS chosen5, count(*) FILTER (p > 0.5 AND liked = 1) AS hits5
+  FROM s JOIN best USING (model) WHERE split = 'test' GROUP BY model
+)
+SELECT model, threshold, cv_f1,
+       CASE WHEN n > 0 THEN coalesce(2.0 * hits / nullif(positives + chosen, 0), 0) END AS test_f1,
+       CASE WHEN n > 0 THEN coalesce(2.0 * hits5 / nullif(positives + chosen5, 0), 0) END AS default_f1
+FROM best LEFT JOIN tested USING (model)
+"""

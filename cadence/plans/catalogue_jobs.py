@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence import config
-from cadence.operators import audit, cleaning, features, ranking
+from cadence.operators import audit, cleaning, features, history, ranking
 from cadence.session import job_dir
 from cadence.sources import sinks, tables
 
@@ -133,3 +133,8 @@ def artist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery file: rows, first and last delivery, and whether it landed out of order."""
     return audit.delivery_timeliness(tables.track_rows(spark, data_dir))
+
+
+def popularity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each track's popularity over time as dated periods; a newer delivery can turn a track liked or not."""
+    return history.popularity_periods(tables.track_rows(spark, data_dir))

@@ -69,6 +69,15 @@ def fold_f1_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.fold_f1(counts).select("model", "fold", "rows", "f1", "mean_f1", "std_f1")
 
 
+def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model the cut-off with the best F1 on out-of-fold scores, with its F1 and the default's on the test tracks."""
+    best = metrics.best_thresholds(metrics.held_out(tables.track_scores(spark, data_dir), "cv")).persist()
+    tested = metrics.f1_at_thresholds(_test_scores(spark, data_dir), best)
+    return best.join(tested, "model", "left").select(
+        "model", "threshold", F.col("f1").alias("cv_f1"), F.col("tuned_f1").alias("test_f1"), "default_f1"
+    )
+
+
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model with the higher liked-class test F1; boosted trees win a tie."""
     f1 = metrics.binary_f1(metrics.confusion_counts(_test_scores(spark, data_dir)))

@@ -13,7 +13,7 @@ from cadence import config
 from cadence.functions.columns import feature_columns
 from cadence.operators import metrics, models, ranking, stats
 from cadence.operators.pca import fit_pca
-from cadence.plans import training
+from cadence.plans import ingest, training
 from cadence.session import job_dir
 from cadence.sources import sinks, tables
 
@@ -139,21 +139,21 @@ def run_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return record
 
 
-def train_and_recommend(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 100) -> DataFrame:
-    """Tests features, trains and cross-validates both models, evaluates them and recommends.
+def recommend(feats: DataFrame, out: str, k: int = 100, settings: dict | None = None) -> DataFrame:
+    """Tests features, trains and cross-validates both models, evaluates them and ranks recommendations.
 
     Writes the Welch t-tests and the top-k recommendations as CSV and the
-    run manifest as JSON under the output folder; logs cross-validated F1,
-    the better model's per-class report and the variance explained.
-    Returns the recommendations of the boosted model.
+    run manifest as JSON under `out`; logs cross-validated F1, the better
+    model's per-class report and the variance explained. `settings` may hold
+    other model settings by model name. Returns the recommendations of the
+    boosted model with their rank and track id.
     """
-    out = output_dir or job_dir(spark, "train_and_recommend", data_dir)
-    feats = _features(spark, data_dir)
+    spark = feats.sparkSession
     tests = stats.welch_ttest(feats).persist()
     sinks.write_csv_report(tests, f"{out}/hypothesis_tests", order_by=stats.p_value_order(), drop=["position"])
 
     keep = ("track_id", "liked", "track_name", "artists", "track_genre", "engagement_score", "popularity")
-    run = training.train_models(feats, keep=keep)
+    run = training.train_models(feats, keep=keep, settings=settings)
     variance = run.prepared.pca.explained_variance(spark)
     log.info("variance explained by %d components: %s", config.PCA_COMPONENTS,
              json.dumps([[r.component, r.cumulative_ratio] for r in variance.collect()]))
@@ -162,6 +162,7 @@ def train_and_recommend(spark: SparkSession, data_dir: str, output_dir: str | No
 
     scores = run.scores
     record = manifest(scores, tests)
+    tests.unpersist()
     sinks.write_json_record(record, f"{out}/run_manifest")
     best = record.first()["best_model"]
     report = metrics.classification_report(metrics.confusion_counts(scores.filter(F.col("model") == best)))
@@ -170,9 +171,29 @@ def train_and_recommend(spark: SparkSession, data_dir: str, output_dir: str | No
     liked = ranking.select_class(scores.filter(F.col("model") == config.BOOSTED_TREES), "predicted_liked", 1)
     log.info("boosted trees predict %d test tracks liked", liked.count())
     top = ranking.top_k(liked, k, ranking.engagement_order())
-    listing = top.select("rank", *config.RECOMMENDATION_COLUMNS)
-    sinks.write_csv_report(listing, f"{out}/top_recommendations", order_by=["rank"], drop=["rank"])
-    return spark.read.parquet(_save_parquet(listing, f"{out}/top_recommendations_table")).orderBy("rank").drop("rank")
+    listing = top.select(F.col("rank").cast("int"), "track_id", *config.RECOMMENDATION_COLUMNS)
+    table = _save_parquet(listing, f"{out}/top_recommendations_table")
+    saved = spark.read.parquet(table).orderBy("rank")
+    sinks.write_csv_report(saved, f"{out}/top_recommendations", order_by=["rank"], drop=["rank", "track_id"])
+    return saved
+
+
+def train_and_recommend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 100, settings: dict | None = None
+) -> DataFrame:
+    """The whole training run on the stored feature table; returns the top k recommendations."""
+    out = output_dir or job_dir(spark, "train_and_recommend", data_dir)
+    return recommend(_features(spark, data_dir), out, k, settings).select(*config.RECOMMENDATION_COLUMNS)
+
+
+def deliveries_to_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 100, settings: dict | None = None
+) -> DataFrame:
+    """Raw deliveries to ranked recommendations: writes the feature table, then trains on what was written."""
+    out = output_dir or job_dir(spark, "deliveries_to_recommendations", data_dir)
+    report = ingest.ingest_rows(spark, tables.track_rows(spark, data_dir), f"{out}/features")
+    feats = spark.read.schema(tables.TRACK_FEATURES_SCHEMA).parquet(report.path)
+    return recommend(feats, out, k, settings)
 
 
 def _save_parquet(df: DataFrame, path: str) -> str:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from bisect import bisect_left, bisect_right
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,13 +72,25 @@ def test_auc_matches_brute_force_and_approximation(spark, folder):
         assert abs(approx[model] - exact[model]) <= 0.002
 
 
-def test_approx_auc_falls_back_when_bins_are_too_coarse(spark):
-    # Scores packed into one bin: the bound exceeds the tolerance, so the exact path runs.
-    data = [(str(i), "m", "test", None, i % 2, 0.5 + (i % 7) * 1e-9 + (i % 2) * 1e-10) for i in range(200)]
-    df = spark.createDataFrame(data, tables.TRACK_SCORES_SCHEMA)
-    exact = metrics.roc_auc(df).first().auc
-    approx = metrics.approx_roc_auc(df, bins=4).first().auc
-    assert approx == pytest.approx(exact, abs=1e-12)
+def test_auc_of_scores_crowded_into_a_narrow_range(spark):
+    # Half the rows share one score; the others lie within a millionth of it.
+    rng = random.Random(5)
+    rows = [(i % 2, 0.5 if rng.random() < 0.5 else 0.5 + rng.random() * 1e-6 + (i % 2) * 2e-7) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "liked int, like_probability double").withColumn("model", F.lit("m"))
+    negatives = sorted(p for y, p in rows if y == 0)
+    wins = sum(bisect_left(negatives, p) + bisect_right(negatives, p) for y, p in rows if y == 1)
+    want = wins / 2 / 10_000**2
+    assert metrics.roc_auc(df).first().auc == pytest.approx(want, abs=1e-12)
+    assert metrics.approx_roc_auc(df).first().auc == pytest.approx(want, abs=0.002)
+    sizes = [r["count"] for r in metrics.with_score_bins(df, ["model"]).groupBy("_bin").count().collect()]
+    assert sorted(sizes)[-2] <= 20_000 * 0.002
+
+
+def test_best_threshold_takes_the_highest_f1(spark):
+    rows = [(1, 0.9), (0, 0.8), (1, 0.7), (0, 0.2)]
+    df = spark.createDataFrame(rows, "liked int, like_probability double").withColumn("model", F.lit("m"))
+    best = metrics.best_thresholds(df)
+    assert tuple(best.first()) == ("m", 0.7, pytest.approx(0.8))
 
 
 def test_fold_f1_and_best_model(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cadence.operators import audit, cleaning, features, metrics, ranking, sampling, stats
+from cadence.operators import audit, cleaning, features, history, metrics, ranking, sampling, stats
 from cadence.plans import catalogue_jobs, evaluation_jobs, feature_jobs, ingest
 from cadence.streaming import catalogue as streaming
 from tests.conftest import assert_same_rows, duck, sf_dir
@@ -28,6 +28,7 @@ CASES = {
     "top_liked_by_engagement": (catalogue_jobs.top_liked_by_engagement, features.TOP_LIKED_BY_ENGAGEMENT_SQL),
     "artist_summary": (catalogue_jobs.artist_summary, features.ARTIST_SUMMARY_SQL),
     "delivery_timeliness": (catalogue_jobs.delivery_timeliness, audit.DELIVERY_TIMELINESS_SQL),
+    "popularity_history": (catalogue_jobs.popularity_history, history.POPULARITY_HISTORY_SQL),
     "class_balance": (feature_jobs.class_balance, audit.CLASS_BALANCE_SQL),
     "class_balance_by_genre": (feature_jobs.class_balance_by_genre, audit.CLASS_BALANCE_BY_GENRE_SQL),
     "liked_tracks": (feature_jobs.liked_tracks, audit.LIKED_TRACKS_SQL),
@@ -43,6 +44,7 @@ CASES = {
     "roc_curve": (evaluation_jobs.roc_curve, metrics.ROC_CURVE_SQL),
     "evaluate_models": (evaluation_jobs.evaluate_models, metrics.EVALUATE_MODELS_SQL),
     "fold_f1_scores": (evaluation_jobs.fold_f1_scores, metrics.FOLD_F1_SCORES_SQL),
+    "tune_threshold": (evaluation_jobs.tune_threshold, metrics.TUNE_THRESHOLD_SQL),
     "best_model": (evaluation_jobs.best_model, metrics.BEST_MODEL_SQL),
     "rank_predicted_liked": (evaluation_jobs.rank_predicted_liked, ranking.RANK_PREDICTED_LIKED_SQL),
     "top_recommendations": (evaluation_jobs.top_recommendations, ranking.TOP_RECOMMENDATIONS_SQL),
