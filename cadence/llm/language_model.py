@@ -1,41 +1,51 @@
 """Katz backoff language model over words.
 
 A word's probability after another one comes from the counts of word pairs,
-discounted by Good and Turing's estimate; what the discounts and the pairs
-that aren't stored leave over goes to the words' own probabilities, with a
-weight per history that makes all probabilities sum to one. Every text ends
-with an end token.
-
-Counts live in distributed tables. Only words with a fixed share of all tokens
-are sent to the tasks, and shares add up to one, so their number is bounded
-whatever the corpus's size. Pairs are stored for words of a larger share.
+discounted by Good and Turing's estimate; what the discounts leave over goes
+to the words' own probabilities, with a weight per history that makes all
+probabilities sum to one. Every text ends with an end token.
+
+All pairs of neighbours are counted. Words are known by 64-bit hashes, and
+pairs travel in packed arrays dealt into buckets: all pairs of a rare first
+word share one, so its count and weight are found there. Only words and pairs
+with a fixed share of all tokens are sent to every task; shares add up to one,
+so their number is bounded whatever the corpus's size, and no bucket gets a
+large part of the tokens.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.common import as_bytes, cut_lineage, read_table, remainder_of_crc32, words_of
+from cadence.llm.common import as_bytes, cut_lineage, read_table, remainder_of_crc32, small_batches, words_of
 
-# Words with this share of all tokens are sent to the tasks: one million at most.
+# Words and pairs with this share of all tokens are sent to the tasks: one million each at most.
 SENT_SHARE = 1e-6
 
-# Pairs are counted between words with this share of all tokens: 20,000 at most.
-PAIRED_SHARE = 5e-5
+# Learned tokens for each bucket of pairs, so that a bucket fits in a task.
+BUCKET_TOKENS = 1 << 22
+
+# Texts are worked on together up to about this many tokens.
+CHUNK_TOKENS = 1 << 20
 
 # Counts up to this one are discounted.
 DISCOUNTED_COUNTS = 5
 
 # The end token holds a space, so no word equals it.
 END = b" end"
+END_KEY = np.uint64(xxhash.xxh64_intdigest(END))
+
+# A pair's key is its first word's key times this odd number, plus its second word's.
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
+PACKED = "bucket int, size long, data binary"
 
 
 def discounts(counts_of_counts: dict[int, int]) -> list[float]:
@@ -54,133 +64,255 @@ def discounts(counts_of_counts: dict[int, int]) -> list[float]:
     return [1.0, *((r - 0.5) / r for r in range(1, k + 1))]
 
 
-def _discounted(count: Column | str, factors: list[float]) -> Column:
-    n = F.col(count) if isinstance(count, str) else count
-    table = F.array(*map(F.lit, factors))
-    return n * F.when(n <= DISCOUNTED_COUNTS, F.get(table, n.cast("int"))).otherwise(1.0)
+def _discounted(n: np.ndarray, factors: list[float]) -> np.ndarray:
+    table = np.array([*factors, 1.0])
+    return n * table[np.minimum(n, len(factors)).astype(np.int64)]
 
 
-def _counts_of_counts(table: DataFrame) -> dict[int, int]:
-    return dict(map(tuple, table.where(F.col("n") <= DISCOUNTED_COUNTS + 1).groupBy("n").count().collect()))
+def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Place of each wanted key among sorted ones, -1 where it is missing."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
 
 
 @dataclass
-class KatzModel:
-    """The bounded part of a model, for the tasks, and the table of everything else.
-
-    `gains` says, for each stored pair and each word that isn't sent, what it
-    adds to the sums that a text gets without it.
-    """
+class Frequent:
+    """The part of a model that every task gets: frequent words and pairs, by sorted keys."""
 
     tokens: int
     types: int
     unknown: float
-    words: dict[bytes, int]
+    total: int
+    word_factors: list[float]
+    words: np.ndarray
     counts: np.ndarray
-    logs: np.ndarray
-    backoffs: np.ndarray
-    gains: DataFrame | None = None
+    pair_factors: list[float] | None = None
+    rooms: np.ndarray | None = None
+    backoffs: np.ndarray | None = None
+    pairs: np.ndarray | None = None
+    gains: np.ndarray | None = None
 
+    def log(self, counts: np.ndarray) -> np.ndarray:
+        """Log10 probability of words by their counts; 0 stands for an unknown word."""
+        known = np.log10(_discounted(np.maximum(counts, 1), self.word_factors) / self.total)
+        return np.where(counts > 0, known, self.unknown)
 
-def _count_words(texts: DataFrame) -> DataFrame:
-    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts: Counter[bytes] = Counter()
-            for text in as_bytes(batch.column(0)):
-                counts.update(words_of(text))
-            counts[END] += batch.num_rows
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"]
-            )
+    def base(self, counts: np.ndarray) -> np.ndarray:
+        return np.log10(counts + 1.0) - np.log10(self.tokens + self.types + 1.0)
+
+
+@dataclass
+class KatzModel:
+    """What every task gets, and the table of all pairs in `buckets` buckets."""
+
+    frequent: Frequent | None
+    buckets: int = 0
+    pairs: DataFrame | None = None
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[list[pa.RecordBatch], np.ndarray]]:
+    """Batches of texts, and the keys of their tokens one after another, with an end token before the first."""
+    held, keys, size = [], [np.array([END_KEY])], 0
+    for batch in small_batches(batches):
+        tokens: list[bytes] = []
+        for value in as_bytes(batch.column(text)):
+            tokens += words_of(value)
+            tokens.append(END)
+        held.append(batch)
+        keys.append(np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64, len(tokens)))
+        size += len(tokens)
+        if size >= CHUNK_TOKENS:
+            yield held, np.concatenate(keys)
+            held, keys, size = [], [np.array([END_KEY])], 0
+    if size:
+        yield held, np.concatenate(keys)
+
+
+def _deal(homes: np.ndarray, columns: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Packs the columns' entries by bucket, which their home keys decide."""
+    bucket = (homes >> np.uint64(32)) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    columns = columns[:, order]
+    found, starts = np.unique(bucket[order], return_index=True)
+    parts = [columns[:, a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(order)])]
+    data = [pa.compress(p, codec="zstd", asbytes=True) for p in parts]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(found.astype(np.int32)), pa.array([len(p) for p in parts], pa.int64()), pa.array(data, pa.binary())],
+        ["bucket", "size", "data"],
+    )
+
+
+def _unpack(table: pa.Table | pa.RecordBatch, rows: int) -> Iterator[np.ndarray]:
+    for size, data in zip(table.column("size"), table.column("data")):
+        if data.is_valid:
+            whole = pa.decompress(data.as_buffer(), decompressed_size=size.as_py(), codec="zstd")
+            yield np.frombuffer(whole, np.uint64).reshape(rows, -1)
 
-    return texts.mapInArrow(per_batch, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def _merge(entries: np.ndarray) -> np.ndarray:
+    """Adds up the counts of equal pairs; entries hold pair, first word, count, and the second word's count."""
+    entries = entries[:, np.argsort(entries[0])]
+    starts = np.flatnonzero(np.append(True, entries[0, 1:] != entries[0, :-1]))
+    merged = entries[:, starts]
+    merged[2] = np.add.reduceat(entries[2], starts)
+    return merged
 
-def _word_numbers(text: bytes, words: dict[bytes, int]) -> tuple[list[bytes], np.ndarray]:
-    """The tokens of a text, and the number of each sent word, -1 for others."""
-    tokens = [*words_of(text), END]
-    return tokens, np.fromiter((words.get(t, -1) for t in tokens), np.int64, len(tokens))
 
+def _count_words(texts: DataFrame) -> DataFrame:
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, keys in _chunks(batches, "text"):
+            words, n = np.unique(keys[1:], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
-def _pairs(numbers: np.ndarray, paired: int) -> np.ndarray:
-    """A key for each two neighbours that are both among the `paired` most frequent words."""
-    first, second = numbers[:-1], numbers[1:]
-    both = (first >= 0) & (first < paired) & (second >= 0) & (second < paired)
-    return first[both] << 32 | second[both]
+    return texts.mapInArrow(per_batch, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _count_pairs(texts: DataFrame, words: dict[bytes, int], paired: int) -> DataFrame:
+def _count_pairs(texts: DataFrame, words: np.ndarray, buckets: int) -> DataFrame:
+    """All pairs with their counts, packed by bucket; a frequent second word has count 0 there."""
     shared = texts.sparkSession.sparkContext.broadcast(words)
 
+    def home(entries: np.ndarray) -> np.ndarray:
+        return np.where(_find(shared.value, entries[1]) < 0, entries[1], entries[0])
+
+    def counted(rare: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, keys in _chunks(batches, "text"):
+                # A text's first word follows no word, which has key 0; that counts for the word only.
+                first, second = np.where(keys[:-1] == END_KEY, np.uint64(0), keys[:-1]), keys[1:]
+                kept = (_find(shared.value, second) < 0) if rare else (_find(shared.value, second) >= 0) & (first != 0)
+                first, second = first[kept], second[kept]
+                if len(first):
+                    one = np.ones(len(first), np.uint64)
+                    entries = _merge(np.stack([first * MIX + second, first, one, one - one]))
+                    yield _deal(entries[0] - entries[1] * MIX if rare else home(entries), entries, buckets)
+
+        return per_batch
+
+    def with_second_counts(table: pa.Table) -> pa.Table:
+        entries = np.concatenate([*_unpack(table, 4)], axis=1)
+        _, word = np.unique(entries[0] - entries[1] * MIX, return_inverse=True)
+        entries[3] = np.bincount(word, entries[2])[word].astype(np.uint64)
+        entries = entries[:, entries[1] != 0]
+        return pa.Table.from_batches([_deal(home(entries), entries, buckets)])
+
+    def merged(table: pa.Table) -> pa.Table:
+        entries = _merge(np.concatenate([*_unpack(table, 4)], axis=1))
+        data = entries.tobytes()
+        n, times = np.unique(entries[2], return_counts=True)
+        columns = {
+            "bucket": table.column("bucket")[:1],
+            "size": pa.array([len(data)], pa.int64()),
+            "data": pa.array([pa.compress(data, codec="zstd", asbytes=True)], pa.binary()),
+            "times": pa.array([[*zip(n[:DISCOUNTED_COUNTS + 1].tolist(), times.tolist())]], pa.map_(pa.int64(), pa.int64())),
+        }
+        return pa.table(columns)
+
+    rare = texts.mapInArrow(counted(True), PACKED).groupBy("bucket").applyInArrow(with_second_counts, PACKED)
+    every = texts.mapInArrow(counted(False), PACKED).union(rare)
+    return every.groupBy("bucket").applyInArrow(merged, f"{PACKED}, times map<long, long>")
+
+
+def _weights(totals: np.ndarray, n: np.ndarray, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What histories' pair counts are divided by, and the log10 weight of all words not seen after them."""
+    # A history whose pairs take all its occurrences gets one more, for all other words.
+    rooms = totals + (totals - n < 1e-6)
+    return rooms, np.log10((1 - n / rooms) / np.maximum(1 - covered, 1e-12))
+
+
+def _second_logs(entries: np.ndarray, part: Frequent) -> np.ndarray:
+    counts = entries[3].astype(np.int64)
+    sent = np.flatnonzero(counts == 0)
+    counts[sent] = part.counts[_find(part.words, entries[0, sent] - entries[1, sent] * MIX)]
+    return part.log(counts)
+
+
+def _histories(pairs: DataFrame, part: Frequent) -> pa.Table:
+    """Sums of each frequent word's pairs, with pair 0, and all frequent pairs."""
+    shared = pairs.sparkSession.sparkContext.broadcast(part)
+
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = shared.value
         for batch in batches:
-            found = [_pairs(_word_numbers(t, shared.value)[1], paired) for t in as_bytes(batch.column(0))]
-            keys, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts.astype(np.int64))], ["key", "n"])
-
-    return texts.mapInArrow(per_batch, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+            for entries in _unpack(batch, 4):
+                entries = entries[:, _find(part.words, entries[1]) >= 0]
+                first = _find(part.words, entries[1])
+                n, logs = _discounted(entries[2], part.pair_factors), _second_logs(entries, part)
+                words, at = np.unique(first, return_inverse=True)
+                often = entries[2] >= SENT_SHARE * part.tokens
+                columns = [
+                    np.append(words, first[often]),
+                    np.append(np.zeros(len(words), np.uint64), entries[0, often]).view(np.int64),
+                    np.append(np.bincount(at, n, len(words)), n[often]),
+                    np.append(np.bincount(at, 10**logs, len(words)), logs[often]),
+                ]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["first", "pair", "n", "second"])
+
+    found = pairs.select("size", "data").mapInArrow(per_batch, "first long, pair long, n double, second double")
+    return found.groupBy("first", "pair").agg(F.sum("n").alias("n"), F.sum("second").alias("second")).toArrow()
 
 
 def fit(documents: DataFrame, text_column: str = "text") -> KatzModel:
     """Learns a model from all texts; a null text is an empty one, which has an end token only."""
-    spark = documents.sparkSession
-    texts = documents.select(text_column)
+    texts = documents.select(F.col(text_column).alias("text"))
     table = cut_lineage(_count_words(texts))
-    tokens, types = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    if not tokens:
-        none = np.zeros(0)
-        return KatzModel(0, 0, 0.0, {}, none, none, none)
-    factors = discounts(_counts_of_counts(table))
-    known = table.agg(F.sum(_discounted("n", factors))).first()[0]
+    times = dict(map(tuple, table.groupBy("n").count().collect()))
+    if not times:
+        return KatzModel(None)
+    tokens, types = sum(n * t for n, t in times.items()), sum(times.values())
+    factors = discounts(times)
+    known = float(_discounted(np.array([*times]), factors) @ np.array([*times.values()]))
     # Without rare words nothing is left for unknown ones; they count as one occurrence then.
     total = tokens if known < tokens - 1e-6 else tokens + 1
-    unknown = float(np.log10(1 - known / total))
-    table = table.withColumn("log", F.log10(_discounted("n", factors) / total))
-
-    sent = table.where(F.col("n") >= SENT_SHARE * tokens).collect()
-    sent.sort(key=lambda r: (-r["n"], r["word"]))
-    words = {bytes(r["word"]): i for i, r in enumerate(sent)}
-    counts = np.array([r["n"] for r in sent], np.int64)
-    logs = np.array([r["log"] for r in sent])
-    paired = int((counts >= PAIRED_SHARE * tokens).sum())
-
-    pairs = cut_lineage(_count_pairs(texts, words, paired))
-    factors = discounts(_counts_of_counts(pairs))
-    numbered = spark.createDataFrame(
-        [(i, int(counts[i]), float(logs[i])) for i in range(paired)], "number long, total long, log double"
-    )
-    after = F.broadcast(numbered.select(F.col("number").alias("second"), F.col("log").alias("second_log")))
-    before = F.broadcast(numbered.select(F.col("number").alias("first"), "total"))
-    stored = pairs.select(
-        "key", F.shiftright("key", 32).alias("first"), F.col("key").bitwiseAND(0xFFFFFFFF).alias("second"), _discounted("n", factors).alias("n")
-    ).join(after, "second").join(before, "first")
-    histories = stored.groupBy("first", "total").agg(
-        F.sum("n").alias("n"), F.sum(F.pow(F.lit(10.0), "second_log")).alias("covered")
-    )
-    # A history whose stored pairs take all its occurrences gets one more, for all other words.
-    room = F.col("total") + F.when(F.col("total") - F.col("n") < 1e-6, 1).otherwise(0)
-    weight = F.log10((1 - F.col("n") / room) / F.greatest(1 - F.col("covered"), F.lit(1e-12)))
-    backoffs = np.zeros(len(words) + 1)
-    weighted = histories.select("first", room.alias("room"), weight.alias("backoff")).collect()
-    for row in weighted:
-        backoffs[row["first"]] = row["backoff"]
-
-    weights = F.broadcast(spark.createDataFrame(weighted, "first long, room long, backoff double"))
-    pair_gains = stored.join(weights, "first").select(
-        "key",
-        F.lit(0).alias("known"),
-        F.lit(0.0).alias("base"),
-        (F.log10(F.col("n") / F.col("room")) - F.col("backoff") - F.col("second_log")).alias("score"),
-    )
-    word_gains = table.where(F.col("n") < SENT_SHARE * tokens).select(
-        _word_key("word").alias("key"), F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), (F.col("log") - unknown).alias("score")
-    )
-    return KatzModel(tokens, types, unknown, words, counts, logs, backoffs, pair_gains.union(word_gains))
 
-
-def _word_key(column: str) -> Column:
-    """Keys of words are negative, those of pairs aren't."""
-    return F.xxhash64(column).bitwiseOR(F.lit(-(1 << 63)))
+    sent = table.where((F.col("n") >= SENT_SHARE * tokens) | (F.col("word") == int(END_KEY.view(np.int64)))).toArrow()
+    words = sent.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    part = Frequent(tokens, types, float(np.log10(1 - known / total)), total, factors, words[order], sent.column("n").to_numpy()[order])
+
+    buckets = tokens // BUCKET_TOKENS + 1
+    pairs = cut_lineage(_count_pairs(texts, part.words, buckets))
+    seen = pairs.select(F.explode("times").alias("n", "times")).groupBy("n").agg(F.sum("times"))
+    part.pair_factors = discounts(dict(map(tuple, seen.collect())))
+    found = _histories(pairs, part)
+    first, pair, n, second = (found.column(c).to_numpy() for c in ("first", "pair", "n", "second"))
+    sums, often = pair == 0, pair != 0
+    part.rooms, part.backoffs = part.counts.astype(float), np.zeros(len(words))
+    at = first[sums]
+    part.rooms[at], part.backoffs[at] = _weights(part.rooms[at], n[sums], second[sums])
+    gains = np.log10(n[often] / part.rooms[first[often]]) - part.backoffs[first[often]] - second[often]
+    keys = pair[often].view(np.uint64)
+    part.pairs, part.gains = np.sort(keys), gains[np.argsort(keys)]
+    return KatzModel(part, buckets, pairs.drop("times"))
+
+
+def _bucket_scores(asked: pa.Table, learned: pa.Table, part: Frequent) -> Iterator[list[np.ndarray]]:
+    """Row, known words, base score and score that a bucket's pairs add to the texts which ask for them."""
+    entries = np.concatenate([np.zeros((4, 0), np.uint64), *_unpack(learned, 4)], axis=1)
+    n, logs = _discounted(entries[2], part.pair_factors), _second_logs(entries, part)
+    sent = _find(part.words, entries[1])
+    rare = sent < 0
+    words, at = np.unique(entries[1, rare], return_inverse=True)
+    # Each word but the end token has a word after it, so its pairs' counts add up to its own.
+    counts = np.bincount(at, entries[2, rare], len(words))
+    rooms, backoffs = _weights(counts, np.bincount(at, n[rare], len(words)), np.bincount(at, 10 ** logs[rare], len(words)))
+    room, backoff = part.rooms[sent], part.backoffs[sent]
+    room[rare], backoff[rare] = rooms[at], backoffs[at]
+    # The last places stand for pairs and words that weren't learned.
+    gains = np.append(np.log10(n / room) - backoff - logs, 0)
+    counts = np.append(counts, 0)
+    own = part.log(counts) + np.append(backoffs, 0)
+    bases = part.base(counts)
+    for pair, first, row in _unpack(asked, 3):
+        score = gains[_find(entries[0], pair)]
+        some = np.flatnonzero(first)
+        word = _find(words, first[some])
+        score[some] += own[word]
+        known, base = np.zeros(len(pair)), np.zeros(len(pair))
+        known[some], base[some] = word >= 0, bases[word]
+        rows, at = np.unique(row, return_inverse=True)
+        yield [rows.view(np.int64), np.bincount(at, known).astype(np.int64), np.bincount(at, base), np.bincount(at, score)]
 
 
 def score_texts(documents: DataFrame, model: KatzModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -193,61 +325,57 @@ def score_texts(documents: DataFrame, model: KatzModel, id_column: str = "doc_id
     source = documents.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text")
     )
-    spark = documents.sparkSession
-    if not model.tokens:
+    if not model.frequent:
         tokens = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")) + 1
         return source.select("id", tokens.cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score"))
 
-    paired = int((model.counts >= PAIRED_SHARE * model.tokens).sum())
-    # The last place stands for words that aren't sent.
-    logs = np.append(model.logs, model.unknown)
-    bases = np.log10(np.append(model.counts, 0) + 1.0) - np.log10(model.tokens + model.types + 1.0)
-    shared = spark.sparkContext.broadcast((model.words, logs, bases, model.backoffs))
-
-    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, logs, bases, backoffs = shared.value
-        for batch in batches:
-            keys, times, sums = [], [], []
-            for row, text in zip(batch.column("row").to_pylist(), as_bytes(batch.column("text"))):
-                tokens, numbers = _word_numbers(text, words)
-                rare = [xxhash.xxh64_intdigest(tokens[i], 42) | 1 << 63 for i in np.flatnonzero(numbers < 0)]
-                own = np.concatenate((_pairs(numbers, paired), np.array(rare, np.uint64).view(np.int64)))
-                own, n = np.unique(own, return_counts=True)
-                # The first row of each text holds its sums; its key belongs to no pair.
-                keys += [np.array([row << 1 | 1 << 62]), own]
-                times += [np.ones(1, np.int64), n]
-                score = logs[numbers].sum() + backoffs[numbers[:-1]].sum()
-                sums.append((len(tokens), len(tokens) - len(rare), bases[numbers].sum(), score))
-            sizes = [len(k) for k in keys[1::2]]
-            firsts = np.cumsum([0, *(s + 1 for s in sizes)])[:-1]
-            repeat = np.repeat(np.arange(len(sizes)), np.array(sizes, np.int64) + 1)
-            head = np.zeros(len(repeat), bool)
-            head[firsts] = True
-            columns = [pa.array(np.concatenate(keys)), pa.array(np.concatenate(times))]
-            for i, kind in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.float64())):
-                columns.append(pa.array(np.array([s[i] for s in sums])[repeat], kind, mask=~head))
-            rows = batch.column("row").take(pa.array(repeat))
-            ids = batch.column("id").take(pa.array(repeat, mask=~head))
-            yield pa.RecordBatch.from_arrays([rows, ids, *columns], ["row", "id", "key", "times", "own_tokens", "own_known", "own_base", "own_score"])
-
+    shared = documents.sparkSession.sparkContext.broadcast(model.frequent)
+    buckets = model.buckets
     kind = source.schema["id"].dataType.simpleString()
-    parts = source.mapInArrow(
-        per_batch,
-        f"row long, id {kind}, key long, times long, own_tokens long, own_known long, own_base double, own_score double",
-    )
-    gains = model.gains.withColumnRenamed("key", "_key")
-    joined = parts.join(gains, F.col("key") == F.col("_key"), "left")
+    sums = f"row long, id {kind}, n_tokens long, n_known long, base_score double, score double"
+    names = ["row", "id", "n_tokens", "n_known", "base_score", "score"]
 
-    def total(own: str, gain: str) -> Column:
-        return F.sum(F.coalesce(own, F.lit(0)) + F.coalesce(F.col("times") * F.col(gain), F.lit(0)))
-
-    return joined.groupBy("row").agg(
-        F.max("id").alias("id"),
-        F.sum("own_tokens").alias("n_tokens"),
-        total("own_known", "known").alias("n_known"),
-        total("own_base", "base").alias("base_score"),
-        total("own_score", "score").alias("score"),
-    ).drop("row")
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = shared.value
+        # The last places stand for words that aren't sent; their buckets add what is missing.
+        logs, bases = np.append(part.log(part.counts), 0), np.append(part.base(part.counts), 0)
+        backoffs, gains = np.append(part.backoffs, 0), np.append(part.gains, 0)
+        for held, keys in _chunks(batches, "text"):
+            texts = pa.Table.from_batches(held).select(["row", "id"]).combine_chunks()
+            places = _find(part.words, keys)
+            ends = np.flatnonzero(keys[1:] == END_KEY)
+            text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=-1))
+            first, second, inner = places[:-1], places[1:], keys[:-1] != END_KEY
+            pair = keys[:-1] * MIX + keys[1:]
+            often = np.where(inner, _find(part.pairs, pair), -1)
+            score = logs[second] + np.where(inner, backoffs[first], 0) + gains[often]
+            total = lambda values: np.bincount(text, values, len(ends))
+            own = [np.bincount(text), total(second >= 0).astype(np.int64), total(bases[second]), total(score)]
+            rows = texts.column("row").to_numpy()
+            out = pa.table([*texts.columns, *map(pa.array, own)], names=names)
+            home = pa.array((rows % buckets).astype(np.int32))
+            for name, column in (("bucket", home), ("size", pa.nulls(len(rows), pa.int64())), ("data", pa.nulls(len(rows), pa.binary()))):
+                out = out.append_column(name, column)
+            yield from out.to_batches()
+
+            asked = np.flatnonzero(inner & (often < 0))
+            if len(asked):
+                word = np.where(first[asked] < 0, keys[:-1][asked], np.uint64(0))
+                dealt = _deal(np.where(word, word, pair[asked]), np.stack([pair[asked], word, rows[text[asked]].view(np.uint64)]), buckets)
+                empty = [pa.nulls(dealt.num_rows, t) for t in out.schema.types[: len(names)]]
+                yield pa.RecordBatch.from_arrays([*empty, *dealt.columns], [*names, *dealt.schema.names])
+
+    def per_bucket(asked: pa.Table, learned: pa.Table) -> pa.Table:
+        own = asked.select(names).filter(asked.column("row").is_valid())
+        parts = [own]
+        for row, known, base, score in _bucket_scores(asked, learned, shared.value):
+            columns = [row, pa.nulls(len(row), own.schema.field("id").type), np.zeros(len(row), np.int64), known, base, score]
+            parts.append(pa.table([*map(pa.array, columns)], names=names).cast(own.schema))
+        return pa.concat_tables(parts)
+
+    asked = source.mapInArrow(per_batch, f"{sums}, {PACKED}")
+    scored = asked.groupBy("bucket").cogroup(model.pairs.groupBy("bucket")).applyInArrow(per_bucket, sums)
+    return scored.groupBy("row").agg(F.max("id").alias("id"), *(F.sum(c).alias(c) for c in names[2:])).drop("row")
 
 
 def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +389,7 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
         held_out("id").alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.lit(model.frequent.tokens if model.frequent else 0).cast("long").alias("train_tokens"),
         "base_score",
         "score",
     )

@@ -22,12 +22,11 @@ def corpus(seed, size):
     return [" ".join(rng.choices(words, weights, k=rng.randrange(60))) for _ in range(size)] + [None, "", "The the THE"]
 
 
-def slow_model(texts, sent_share, paired_share):
+def slow_model(texts):
     """Probability of a word after a history, from plain counts."""
     counts = Counter(t for text in texts for t in tokens_of(text))
     total = sum(counts.values())
-    paired = {w for w, n in counts.items() if n >= paired_share * total}
-    pairs = Counter(p for text in texts for p in zip(tokens_of(text), tokens_of(text)[1:]) if paired.issuperset(p))
+    pairs = Counter(p for text in texts for p in zip(tokens_of(text), tokens_of(text)[1:]))
     discount = lambda table: (lambda d: lambda n: n * (d[n] if n < len(d) else 1))(lm.discounts(Counter(table.values())))
     single, double = discount(counts), discount(pairs)
     word = {w: single(n) / total for w, n in counts.items()}
@@ -46,12 +45,13 @@ def slow_model(texts, sent_share, paired_share):
     return counts, total, probability
 
 
-@pytest.mark.parametrize("paired_share", [0, 0.01])
-def test_scores(spark, monkeypatch, paired_share):
-    monkeypatch.setattr(lm, "SENT_SHARE", 0.002)
-    monkeypatch.setattr(lm, "PAIRED_SHARE", max(paired_share, 0.002))
+@pytest.mark.parametrize("sent_share", [0, 0.002, 0.01, 1])
+def test_scores(spark, monkeypatch, sent_share):
+    """All pairs count, whichever words are frequent enough to be sent to the tasks."""
+    monkeypatch.setattr(lm, "SENT_SHARE", sent_share)
+    monkeypatch.setattr(lm, "BUCKET_TOKENS", 2000)
     texts = corpus(1, 300)
-    counts, total, probability = slow_model(texts, 0.002, max(paired_share, 0.002))
+    counts, total, probability = slow_model(texts)
     model = lm.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
     for h in (b"w0", b"w5", b"w250"):  # all words together, and unknown ones, have probability 1
         assert sum(probability(h, w) for w in [*counts, b"?"]) == pytest.approx(1)
