@@ -51,17 +51,18 @@ PACKED = "bucket int, size long, data binary"
 def discounts(counts_of_counts: dict[int, int]) -> list[float]:
     """Katz's factors for counts from 0 to DISCOUNTED_COUNTS.
 
-    Where the counts of counts are too few for Good and Turing's estimate to
-    lie between 0 and 1, half an occurrence is taken off instead.
+    Good and Turing's estimate takes the counts of counts from a line through
+    their logarithms, so that uneven ones, as copied texts make them, still
+    give factors between 0 and 1. Where fewer than two are there to draw a
+    line through, Zipf's law gives its slope.
     """
-    k, seen = DISCOUNTED_COUNTS, counts_of_counts
-    if all(seen.get(r) for r in range(1, k + 2)):
-        last = (k + 1) * seen[k + 1] / seen[1]
-        if last < 1:
-            found = [((r + 1) * seen[r + 1] / (r * seen[r]) - last) / (1 - last) for r in range(1, k + 1)]
-            if all(0 < d < 1 for d in found):
-                return [1.0, *found]
-    return [1.0, *((r - 0.5) / r for r in range(1, k + 1))]
+    k = DISCOUNTED_COUNTS
+    seen = [(r, counts_of_counts[r]) for r in range(1, k + 2) if counts_of_counts.get(r)]
+    slope = np.polyfit(*np.log(np.array(seen, float)).T, 1)[0] if len(seen) > 1 else -2.0
+    # Close to -1 the factors' limit is taken from beside it, where they don't divide by 0.
+    power = slope + 1 if abs(slope + 1) > 1e-6 else -1e-6
+    last = (k + 1) ** power
+    return [1.0, *(float((((r + 1) / r) ** power - last) / (1 - last)) for r in range(1, k + 1))]
 
 
 def _discounted(n: np.ndarray, factors: list[float]) -> np.ndarray:

@@ -69,6 +69,20 @@ def test_scores(spark, monkeypatch, sent_share):
         assert row.score == pytest.approx(expected)
 
 
+def test_uneven_counts_keep_the_discounts():
+    # Made-up counts of counts, with more words seen five times than their neighbours suggest.
+    even = {1: 200_000, 2: 60_000, 3: 27_000, 4: 15_000, 5: 10_000, 6: 7_000}
+    smooth, uneven = lm.discounts(even), lm.discounts(even | {5: 14_000})
+    assert uneven == pytest.approx(smooth, abs=0.05)
+    assert uneven[1] < 0.48  # half an occurrence would leave 0.5
+
+
+@pytest.mark.parametrize("seen", [{}, {1: 3}, {2: 5}, {1: 4, 2: 4}, {1: 4, 2: 2}, {1: 1, 6: 90}, {9: 2}])
+def test_discounts_lie_between_0_and_1(seen):
+    factors = lm.discounts(seen)
+    assert factors[0] == 1 and all(0 < a < b < 1 for a, b in zip(factors[1:], factors[2:]))
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     some = spark.createDataFrame([(1, "a b"), (None, None)], empty.schema)
