@@ -233,11 +233,19 @@ def _as_array(root) -> np.ndarray:
     return np.array(nodes, NODE)
 
 
+def sample_pages(pages: DataFrame, html_column: str) -> list[str]:
+    """The TRAINING_PAGES pages of lowest hash. They are chosen by hash alone, so that only they reach the driver."""
+    page = F.col(html_column)
+    hashed = pages.where(page.isNotNull()).select(F.xxhash64(page).alias("hash"), page.alias("page"))
+    chosen = [r[0] for r in hashed.select("hash").orderBy("hash").limit(TRAINING_PAGES).collect()]
+    # Copies of a page share a hash; one of them is fetched for all.
+    fetched = dict(map(tuple, hashed.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min("page")).collect()))
+    return [fetched[h] for h in chosen]
+
+
 def fit_trees(pages: DataFrame, html_column: str = "html") -> BoostedTrees | None:
     """Learns the trees from at most TRAINING_PAGES pages; None if none of them marks its article."""
-    page = F.col(html_column)
-    sample = pages.where(page.isNotNull()).orderBy(F.xxhash64(page), page).select(page).limit(TRAINING_PAGES)
-    rows, labels = training_rows([r[0] for r in sample.collect()])
+    rows, labels = training_rows(sample_pages(pages, html_column))
     if len(set(labels)) < 2:
         return None
     table = pages.sparkSession.createDataFrame(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cadence.llm import decontamination, html_text, quality_classifier, url_filters
@@ -73,6 +74,18 @@ def test_main_text(spark):
     assert html_text.fit_trees(table.limit(0)) is None
 
 
+def test_only_chosen_pages_reach_the_driver(spark):
+    table = spark.range(0, 4000, 1, 16).select(F.concat("id", F.repeat(F.lit(" word"), 4000)).alias("html"))
+    conf = spark.sparkContext._jsc.sc().conf()
+    before = conf.get("spark.driver.maxResultSize", "1g")
+    conf.set("spark.driver.maxResultSize", "8m")  # 200 pages take 4 MB, 200 from each partition 64 MB
+    try:
+        pages = html_text.sample_pages(table.union(table), "html")
+    finally:
+        conf.set("spark.driver.maxResultSize", before)
+    assert len(pages) == 200 and len(set(pages)) == 100
+
+
 def test_url_verdicts(spark):
     urls = {
         "http://A.Example.NET/en/1": ("a.example.net", "/en/1", "example.net/en/", "allow"),
