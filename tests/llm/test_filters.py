@@ -119,3 +119,14 @@ def test_pipeline(spark, tmp_path):
     spark.createDataFrame([(1, benchmark)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     found = [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
     assert sorted(x for x in found if x is not None) == [*range(60), 63] and found.count(None) == 1
+
+
+def test_groups_do_not_depend_on_ids(spark):
+    """Different texts under one id all stay; of near copies without an id one stays."""
+    rng = random.Random(8)
+    texts = [prose(rng, 200) for _ in range(20)]
+    copies = [texts[0] + " end", texts[1], texts[1]]
+    for ids in (range(23), [1] * 23, [None] * 23):
+        docs = spark.createDataFrame(list(zip(ids, texts + copies)), "doc_id long, text string")
+        kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+        assert kept.columns == docs.columns and len({r.text for r in kept.collect()}) == kept.count() == 20
