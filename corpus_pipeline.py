@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm import byte_bpe, decontamination, quality_classifier, secrets, simhash
-from cadence.llm.common import cut_lineage, read_table
-from cadence.session import job_dir
+from cadence.llm.common import read_table
+from cadence.session import job_dir, materialize
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,20 +27,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates.
+    """Keeps the first document of each group of near duplicates.
 
-    Of repeated ids one row stays. Documents without an id can't be told
-    apart, and all stay.
+    Every row gets a key of its own, so different texts under one id stay, and
+    copies without an id are found. The keys are written with the rows, as a
+    repeated task could give others.
     """
-    groups = cut_lineage(simhash.near_duplicates(docs))
-    by_id = groups.where("id IS NOT NULL").groupBy("id").agg(
-        F.count("*").alias("n"), F.bool_and(F.col("id") != F.col("component_id")).alias("dropped")
-    )
-    dropped = by_id.where("dropped").select(F.col("id").alias("_dropped"))
-    kept = docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
-    if by_id.where("n > 1").isEmpty():
-        return kept
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL"))
+    keyed = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    copies = simhash.near_duplicates(keyed, "_row").where("id != component_id")
+    return keyed.join(copies, keyed["_row"] == copies["id"], "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
