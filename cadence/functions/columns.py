@@ -47,6 +47,17 @@ def parse_whole_number(c: str | Column) -> Column:
     return F.when(trimmed.rlike(WHOLE_NUMBER_PATTERN), trimmed.try_cast("int"))
 
 
+def clamp_whole_number(c: str | Column) -> Column:
+    """Text to int like parse_whole_number, but a number too large for an int becomes the largest or smallest one.
+
+    Such a number is whole and lies outside every valid range, which a NULL
+    would not say.
+    """
+    trimmed = F.trim(col(c))
+    end = F.when(F.startswith(trimmed, F.lit("-")), F.lit(-(2**31))).otherwise(F.lit(2**31 - 1))
+    return F.when(trimmed.rlike(WHOLE_NUMBER_PATTERN), F.coalesce(trimmed.try_cast("int"), end))
+
+
 def is_whole_number(c: str | Column) -> Column:
     """True when parse_whole_number yields a value."""
     return parse_whole_number(c).isNotNull()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadence import config
-from cadence.functions.columns import any_missing, in_valid_range, parse_whole_number
+from cadence.functions.columns import any_missing, clamp_whole_number, in_valid_range, parse_whole_number
 
 
 def _double_columns(df: DataFrame) -> list[str]:
@@ -93,7 +93,8 @@ def last_per_key(
 
 def typed_rows(df: DataFrame, required: Sequence[str] = config.REQUIRED_COLUMNS) -> DataFrame:
     """Complete rows with a whole-number popularity, popularity typed as int."""
-    return parse_popularity(drop_missing(df, required))
+    typed = drop_missing(df, required).withColumn("popularity", clamp_whole_number("popularity"))
+    return typed.filter(F.col("popularity").isNotNull())
 
 
 def clean_tracks(
@@ -140,7 +141,7 @@ def quarantine_reasons(
     """
     columns = df.columns
     missing = missing_flag(df, required)
-    pop = parse_whole_number("popularity")
+    pop = clamp_whole_number("popularity")
     flagged = df.withColumn("_missing", missing).withColumn("_pop", pop)
     typed = flagged.filter(~F.col("_missing") & F.col("_pop").isNotNull())
     winners = first_per_key(typed.select(key, *order), key, order).select(
@@ -173,7 +174,7 @@ def row_funnel(
     counts, and whether the kept typed listing is in range), then summed.
     """
     missing = missing_flag(df, required)
-    pop = parse_whole_number("popularity")
+    pop = clamp_whole_number("popularity")
     typed = ~missing & pop.isNotNull()
     order_struct = F.struct(*[F.col(c) for c in order])
     per_key = df.groupBy(key).agg(
@@ -218,7 +219,8 @@ COMPLETE_PREDICATE_SQL = " AND ".join(
     ["track_name IS NOT NULL", "popularity IS NOT NULL"]
     + [f"{c} IS NOT NULL AND NOT isnan({c})" for c in _AUDIO]
 )
-WHOLE_NUMBER_SQL = "regexp_full_match(trim(popularity), '-?[0-9]+') AND TRY_CAST(trim(popularity) AS INTEGER) IS NOT NULL"
+DIGITS_SQL = "regexp_full_match(trim(popularity), '-?[0-9]+')"
+WHOLE_NUMBER_SQL = f"{DIGITS_SQL} AND TRY_CAST(trim(popularity) AS INTEGER) IS NOT NULL"
 RANGE_PREDICATE_SQL = (
     "tempo > 0 AND NOT isnan(tempo) AND loudness BETWEEN -60 AND 0 AND NOT isnan(loudness) "
     "AND popularity BETWEEN 0 AND 100"
@@ -249,7 +251,7 @@ SELECT * FROM track_rows QUALIFY row_number() OVER (PARTITION BY source_file, li
 
 TYPED_ROWS_SQL = f"""
 SELECT * REPLACE (TRY_CAST(trim(popularity) AS INTEGER) AS popularity)
-FROM track_rows WHERE {COMPLETE_PREDICATE_SQL} AND {WHOLE_NUMBER_SQL}
+FROM track_rows WHERE {COMPLETE_PREDICATE_SQL} AND {DIGITS_SQL}
 """
 
 CLEAN_TRACKS_SQL = f"""
@@ -283,7 +285,7 @@ SELECT * FROM (
 QUARANTINE_INVALID_TRACKS_SQL = f"""
 WITH flagged AS (
   SELECT *, NOT ({COMPLETE_PREDICATE_SQL}) AS missing,
-         ({COMPLETE_PREDICATE_SQL}) AND NOT ({WHOLE_NUMBER_SQL}) AS bad_pop
+         ({COMPLETE_PREDICATE_SQL}) AND NOT ({DIGITS_SQL}) AS bad_pop
   FROM track_rows
 ), typed AS (
   SELECT * REPLACE (TRY_CAST(trim(popularity) AS INTEGER) AS popularity),
@@ -295,5 +297,5 @@ FROM flagged WHERE missing OR bad_pop
 UNION ALL
 SELECT source_file, line_no, track_id, 'duplicate' FROM typed WHERE rn > 1
 UNION ALL
-SELECT source_file, line_no, track_id, 'out_of_range' FROM typed WHERE rn = 1 AND NOT ({RANGE_PREDICATE_SQL})
+SELECT source_file, line_no, track_id, 'out_of_range' FROM typed WHERE rn = 1 AND NOT (coalesce({RANGE_PREDICATE_SQL}, false))
 """

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.operators import audit, ranking, sampling, stats
+from cadence.functions.columns import feature_columns
+from cadence.operators import audit, neighbours, ranking, sampling, stats
 from cadence.session import job_dir
 from cadence.sources import sinks, tables
 
@@ -87,3 +88,10 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded five-fold assignment keeping class shares."""
     feats = tables.track_features(spark, data_dir).select("track_id", "liked")
     return sampling.stratified_folds(feats).select("track_id", "liked", F.col("fold").cast("int"))
+
+
+def similar_tracks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k tracks that sound most like each track, by their standardised audio features."""
+    feats = tables.track_features(spark, data_dir)
+    found = neighbours.nearest_neighbours(feats, "track_id", feature_columns(feats.columns), k)
+    return found.select("track_id", "rank", F.col("neighbour").alias("similar_track_id"), "distance")

@@ -29,11 +29,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadence import config
+from cadence.session import materialize
 
 # One field, preceded by its separator; the line is prefixed with a comma
 # so every match is non-empty and the \G anchor chains the matches.
@@ -55,31 +56,48 @@ PARSED_COLUMNS = (
     ("track_genre", T.StringType()),
 )
 
-# Headers tables up to this many files are broadcast.
-HEADER_BROADCAST_LIMIT = 200_000
+# Tables with a row for each file or split are broadcast up to this many rows.
+SIDE_BROADCAST_LIMIT = 200_000
 
 
-def read_csv_files(spark, path: str) -> DataFrame:
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw CSV files as (source_file, line_no, line) rows, ready for header-driven parsing.
 
-    Each file is read whole and split on line feeds, which gives exact
-    line numbers without ordering assumptions across splits; a file must
-    fit in one task's memory. Carriage returns stay on the lines, as
-    delivered, and a final empty piece after the last line feed is dropped.
+    Large files are read in splits by many tasks. A task knows where in the
+    file its split begins, but not how many lines lie before, so each line is
+    first stored with its split and its place in it. The lines of each split
+    are then counted, and running sums over a file's splits turn the places
+    into line numbers. However the files are cut, the numbers are the same.
+
+    `source_file` is the file's path, or the value of a partition folder
+    `source_file=...`. Carriage returns stay on the lines, as delivered.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("source_file"), F.split("value", "\n").alias("_lines")
+    text = spark.read.option("lineSep", "\n").text(path)
+    name = F.col("source_file") if "source_file" in text.columns else F.col("_metadata.file_path")
+    stored = materialize(
+        text.select(
+            name.cast("string").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_place"),
+            F.col("value").alias("line"),
+        ),
+        "csv-lines",
     )
-    lines = files.select("source_file", F.posexplode("_lines").alias("_pos", "line"), F.size("_lines").alias("_n"))
-    last_empty = (F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")
-    return lines.filter(~last_empty).select(
-        "source_file", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
+    earlier = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        stored.groupBy("source_file", "_split")
+        .agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+        .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+        .drop("_lines")
     )
+    side = F.broadcast(splits) if splits.count() <= SIDE_BROADCAST_LIMIT else splits
+    line_no = F.col("_before") + F.col("_place") - F.col("_first") + 1
+    return stored.join(side, ["source_file", "_split"]).select("source_file", line_no.cast("int").alias("line_no"), "line")
 
 
 def strip_cr(c: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def field_tokens(text: Column) -> Column:
@@ -126,7 +144,7 @@ def headers(lines: DataFrame) -> DataFrame:
 
 def _with_headers(annotated: DataFrame, heads: DataFrame) -> DataFrame:
     heads = heads.select("source_file", "header_names", "expected")
-    side = F.broadcast(heads) if heads.count() <= HEADER_BROADCAST_LIMIT else heads
+    side = F.broadcast(heads) if heads.count() <= SIDE_BROADCAST_LIMIT else heads
     return annotated.join(side, "source_file", "left")
 
 
@@ -164,19 +182,51 @@ def _typed(value: Column, dtype: T.DataType) -> Column:
     return F.when(~value.rlike(r"[0-9.][dDfF]\s*\z"), value.try_cast(dtype.simpleString()))
 
 
+def _typed_columns(columns: Sequence[tuple[str, T.DataType]]) -> list[Column]:
+    """The columns of a classified line, found by their place in its file's header."""
+    out = []
+    for name, dtype in columns:
+        pos = F.array_position(F.col("header_names"), F.lit(name)).cast("int")
+        raw = F.when(F.col("reason").isNull() & (pos > 0), F.element_at(F.col("_values"), pos))
+        out.append(_typed(raw, dtype).alias(name))
+    return out
+
+
 def parsed_rows(
     lines: DataFrame, columns: Sequence[tuple[str, T.DataType]] = PARSED_COLUMNS
 ) -> DataFrame:
     """Typed catalogue rows of the well-formed body lines, mapped by each file's header."""
-    good = classify(lines).filter(F.col("reason").isNull())
-    values = F.transform(F.col("_tokens"), _unquote)
-    good = good.withColumn("_values", values)
-    out = [F.col("source_file"), F.col("line_no").cast("int").alias("line_no")]
-    for name, dtype in columns:
-        pos = F.array_position(F.col("header_names"), F.lit(name)).cast("int")
-        raw = F.when(pos > 0, F.element_at(F.col("_values"), pos))
-        out.append(_typed(raw, dtype).alias(name))
-    return good.select(*out)
+    good = classify(lines).filter(F.col("reason").isNull()).withColumn("_values", F.transform("_tokens", _unquote))
+    return good.select("source_file", F.col("line_no").cast("int").alias("line_no"), *_typed_columns(columns))
+
+
+def write_parsed(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parses every line once and writes typed rows and malformed lines into folders side by side.
+
+    Replaces earlier output at `path`. Returns the rows read back from
+    `outcome=parsed` and the malformed lines from `outcome=quarantine`.
+    """
+    every = classify(lines).withColumn("_values", F.transform("_tokens", _unquote))
+    malformed = F.col("reason").isNotNull()
+    table = every.select(
+        "source_file",
+        F.col("line_no").cast("int").alias("line_no"),
+        *_typed_columns(PARSED_COLUMNS),
+        "reason",
+        F.when(F.col("reason") == "field_count", F.col("fields")).cast("int").alias("fields"),
+        F.when(malformed, F.col("expected")).cast("int").alias("expected"),
+        F.when(malformed, F.col("line")).alias("line"),
+        F.when(malformed, "quarantine").otherwise("parsed").alias("outcome"),
+    )
+    table.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    stored = lines.sparkSession.read.schema(table.schema).parquet(path)
+    names = [name for name, _ in PARSED_COLUMNS]
+    return (
+        stored.filter(F.col("outcome") == "parsed").select("source_file", "line_no", *names),
+        stored.filter(F.col("outcome") == "quarantine").select(
+            "source_file", "line_no", "reason", "fields", "expected", "line"
+        ),
+    )
 
 
 def file_report(lines: DataFrame) -> DataFrame:
