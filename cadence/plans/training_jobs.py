@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadence import config
-from cadence.functions.columns import feature_columns
-from cadence.operators import metrics, models, ranking, stats
+from cadence.functions.columns import feature_columns, strip_prefix
+from cadence.operators import metrics, models, ranking, sampling, stats
 from cadence.operators.pca import fit_pca
 from cadence.plans import ingest, training
 from cadence.session import job_dir
@@ -81,6 +81,35 @@ def feature_importance(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
 
+def permutation_importance(
+    spark: SparkSession, data_dir: str, repeats: int = 5, settings: models.BoostedSettings | None = None
+) -> DataFrame:
+    """How much the boosted model's test AUC falls when one audio feature's values are shuffled.
+
+    Components hide which feature a model relies on; shuffled features pass
+    through the same fitted components and trees, so the fall belongs to the
+    feature itself. All shuffled copies are scored and ranked in one pass.
+    """
+    feats = _features(spark, data_dir)
+    names = feature_columns(feats.columns)
+    prepared = training.prepare(feats, keep=("track_id", "liked", *names))
+    trained = training.fit(
+        config.BOOSTED_TREES, prepared.train.drop(*names), prepared.inputs, settings=settings, counts=prepared.train_counts
+    )
+    test = prepared.test.drop(*prepared.inputs)
+    shuffled = sampling.shuffled_values(test, "track_id", names, repeats).withColumn("feature", F.explode(F.array(*map(F.lit, names))))
+    replaced = {n: F.when(F.col("feature") == n, F.col(f"shuffled.{n}")).otherwise(F.col(n)) for n in names}
+    copies = shuffled.withColumns(replaced).drop("shuffled")
+    every = copies.unionByName(test.withColumns({"feature": F.lit(""), "repeat": F.lit(0)}))
+    scored = models.score(trained, prepared.pca.project(every))
+    aucs = metrics.roc_auc(scored.select("feature", "repeat", "liked", "like_probability"), ("feature", "repeat"))
+    mean = {r["feature"]: r["auc"] for r in aucs.groupBy("feature").agg(F.avg("auc").alias("auc")).collect()}
+    baseline = mean.pop("")
+    ranked = sorted(names, key=lambda n: (mean[n] - baseline, names.index(n)))
+    rows = [(i, strip_prefix(n), baseline, baseline - mean[n]) for i, n in enumerate(ranked, 1)]
+    return spark.createDataFrame(rows, "rank int, feature string, baseline_auc double, auc_drop double")
+
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("random_forest", T.StructType([T.StructField("f1", T.DoubleType()), T.StructField("auc_roc", T.DoubleType())])),
