@@ -131,30 +131,54 @@ def _chunks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[list
         yield held, np.concatenate(keys)
 
 
-def _deal(homes: np.ndarray, columns: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _deal(homes: np.ndarray, columns: np.ndarray, buckets: int, words: np.ndarray) -> pa.RecordBatch:
     """Packs the columns' entries by bucket, which their home keys decide."""
     bucket = (homes >> np.uint64(32)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     columns = columns[:, order]
     found, starts = np.unique(bucket[order], return_index=True)
-    parts = [columns[:, a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(order)])]
-    data = [pa.compress(p, codec="zstd", asbytes=True) for p in parts]
+    packed = [_pack(columns[:, a:b], words) for a, b in zip(starts, [*starts[1:], len(order)])]
     return pa.RecordBatch.from_arrays(
-        [pa.array(found.astype(np.int32)), pa.array([len(p) for p in parts], pa.int64()), pa.array(data, pa.binary())],
+        [pa.array(found.astype(np.int32)), pa.array([x[0] for x in packed], pa.int64()), pa.array([x[1] for x in packed], pa.binary())],
         ["bucket", "size", "data"],
     )
 
 
-def _unpack(table: pa.Table | pa.RecordBatch, rows: int) -> Iterator[np.ndarray]:
+def _pack(columns: np.ndarray, words: np.ndarray) -> tuple[int, bytes]:
+    """Size and compressed bytes of entries that begin with a pair and its first word.
+
+    Most words are among the sent ones. Their places there take far fewer
+    bytes than keys, which don't compress.
+    """
+    pairs, first = columns[:2]
+    keys = np.append(pairs - first * MIX, first)
+    places = _find(words, keys)
+    bytewise = (places + 1).astype("<u4").view(np.uint8).reshape(-1, 4).T
+    data = b"".join((np.int64(len(first)).tobytes(), bytewise.tobytes(), columns[2:].tobytes(), keys[places < 0].tobytes()))
+    return len(data), pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unpack(table: pa.Table | pa.RecordBatch, rows: int, words: np.ndarray) -> Iterator[np.ndarray]:
+    """The packed entries, in `rows` rows each."""
     for size, data in zip(table.column("size"), table.column("data")):
         if data.is_valid:
-            whole = pa.decompress(data.as_buffer(), decompressed_size=size.as_py(), codec="zstd")
-            yield np.frombuffer(whole, np.uint64).reshape(rows, -1)
+            whole = memoryview(pa.decompress(data.as_buffer(), decompressed_size=size.as_py(), codec="zstd"))
+            n = int(np.frombuffer(whole[:8], np.int64)[0])
+            places_end, numbers_end = 8 + 8 * n, 8 + 8 * n + 8 * n * (rows - 2)
+            bytewise = np.frombuffer(whole[8:places_end], np.uint8).reshape(4, -1)
+            places = np.ascontiguousarray(bytewise.T).view("<u4").reshape(-1)
+            keys = np.append(np.uint64(0), words)[places]
+            keys[places == 0] = np.frombuffer(whole[numbers_end:], np.uint64)
+            numbers = np.frombuffer(whole[places_end:numbers_end], np.uint64).reshape(rows - 2, n)
+            yield np.concatenate((np.stack((keys[n:] * MIX + keys[:n], keys[n:])), numbers))
 
 
 def _merge(entries: np.ndarray) -> np.ndarray:
-    """Adds up the counts of equal pairs; entries hold pair, first word, count, and the second word's count."""
-    entries = entries[:, np.argsort(entries[0])]
+    """Adds up the counts of equal pairs; entries hold pair, first word, count, and the second word's count.
+
+    The result is in order of the first word, which packs best.
+    """
+    entries = entries[:, np.lexsort(entries[:2])]
     starts = np.flatnonzero(np.append(True, entries[0, 1:] != entries[0, :-1]))
     merged = entries[:, starts]
     merged[2] = np.add.reduceat(entries[2], starts)
@@ -187,25 +211,25 @@ def _count_pairs(texts: DataFrame, words: np.ndarray, buckets: int) -> DataFrame
                 if len(first):
                     one = np.ones(len(first), np.uint64)
                     entries = _merge(np.stack([first * MIX + second, first, one, one - one]))
-                    yield _deal(entries[0] - entries[1] * MIX if rare else home(entries), entries, buckets)
+                    yield _deal(entries[0] - entries[1] * MIX if rare else home(entries), entries, buckets, shared.value)
 
         return per_batch
 
     def with_second_counts(table: pa.Table) -> pa.Table:
-        entries = np.concatenate([*_unpack(table, 4)], axis=1)
+        entries = np.concatenate([*_unpack(table, 4, shared.value)], axis=1)
         _, word = np.unique(entries[0] - entries[1] * MIX, return_inverse=True)
         entries[3] = np.bincount(word, entries[2])[word].astype(np.uint64)
         entries = entries[:, entries[1] != 0]
-        return pa.Table.from_batches([_deal(home(entries), entries, buckets)])
+        return pa.Table.from_batches([_deal(home(entries), entries, buckets, shared.value)])
 
     def merged(table: pa.Table) -> pa.Table:
-        entries = _merge(np.concatenate([*_unpack(table, 4)], axis=1))
-        data = entries.tobytes()
+        entries = _merge(np.concatenate([*_unpack(table, 4, shared.value)], axis=1))
+        size, data = _pack(entries, shared.value)
         n, times = np.unique(entries[2], return_counts=True)
         columns = {
             "bucket": table.column("bucket")[:1],
-            "size": pa.array([len(data)], pa.int64()),
-            "data": pa.array([pa.compress(data, codec="zstd", asbytes=True)], pa.binary()),
+            "size": pa.array([size], pa.int64()),
+            "data": pa.array([data], pa.binary()),
             "times": pa.array([[*zip(n[:DISCOUNTED_COUNTS + 1].tolist(), times.tolist())]], pa.map_(pa.int64(), pa.int64())),
         }
         return pa.table(columns)
@@ -236,7 +260,7 @@ def _histories(pairs: DataFrame, part: Frequent) -> pa.Table:
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = shared.value
         for batch in batches:
-            for entries in _unpack(batch, 4):
+            for entries in _unpack(batch, 4, part.words):
                 entries = entries[:, _find(part.words, entries[1]) >= 0]
                 first = _find(part.words, entries[1])
                 n, logs = _discounted(entries[2], part.pair_factors), _second_logs(entries, part)
@@ -290,7 +314,8 @@ def fit(documents: DataFrame, text_column: str = "text") -> KatzModel:
 
 def _bucket_scores(asked: pa.Table, learned: pa.Table, part: Frequent) -> Iterator[list[np.ndarray]]:
     """Row, known words, base score and score that a bucket's pairs add to the texts which ask for them."""
-    entries = np.concatenate([np.zeros((4, 0), np.uint64), *_unpack(learned, 4)], axis=1)
+    entries = np.concatenate([np.zeros((4, 0), np.uint64), *_unpack(learned, 4, part.words)], axis=1)
+    entries = entries[:, np.argsort(entries[0])]
     n, logs = _discounted(entries[2], part.pair_factors), _second_logs(entries, part)
     sent = _find(part.words, entries[1])
     rare = sent < 0
@@ -305,9 +330,9 @@ def _bucket_scores(asked: pa.Table, learned: pa.Table, part: Frequent) -> Iterat
     counts = np.append(counts, 0)
     own = part.log(counts) + np.append(backoffs, 0)
     bases = part.base(counts)
-    for pair, first, row in _unpack(asked, 3):
+    for pair, first, row in _unpack(asked, 3, part.words):
         score = gains[_find(entries[0], pair)]
-        some = np.flatnonzero(first)
+        some = np.flatnonzero(_find(part.words, first) < 0)
         word = _find(words, first[some])
         score[some] += own[word]
         known, base = np.zeros(len(pair)), np.zeros(len(pair))
@@ -361,8 +386,9 @@ def score_texts(documents: DataFrame, model: KatzModel, id_column: str = "doc_id
 
             asked = np.flatnonzero(inner & (often < 0))
             if len(asked):
-                word = np.where(first[asked] < 0, keys[:-1][asked], np.uint64(0))
-                dealt = _deal(np.where(word, word, pair[asked]), np.stack([pair[asked], word, rows[text[asked]].view(np.uint64)]), buckets)
+                word = keys[:-1][asked]
+                entries = np.stack([pair[asked], word, rows[text[asked]].view(np.uint64)])
+                dealt = _deal(np.where(first[asked] < 0, word, pair[asked]), entries, buckets, part.words)
                 empty = [pa.nulls(dealt.num_rows, t) for t in out.schema.types[: len(names)]]
                 yield pa.RecordBatch.from_arrays([*empty, *dealt.columns], [*names, *dealt.schema.names])
 
