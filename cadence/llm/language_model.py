@@ -392,17 +392,40 @@ def score_texts(documents: DataFrame, model: KatzModel, id_column: str = "doc_id
                 empty = [pa.nulls(dealt.num_rows, t) for t in out.schema.types[: len(names)]]
                 yield pa.RecordBatch.from_arrays([*empty, *dealt.columns], [*names, *dealt.schema.names])
 
+    # Buckets answer with packed sums for each home of texts, not with a row for each text that asks.
+    homes = "home int, " + PACKED.split(", ", 1)[1]
+
     def per_bucket(asked: pa.Table, learned: pa.Table) -> pa.Table:
-        own = asked.select(names).filter(asked.column("row").is_valid())
-        parts = [own]
-        for row, known, base, score in _bucket_scores(asked, learned, shared.value):
-            columns = [row, pa.nulls(len(row), own.schema.field("id").type), np.zeros(len(row), np.int64), known, base, score]
-            parts.append(pa.table([*map(pa.array, columns)], names=names).cast(own.schema))
-        return pa.concat_tables(parts)
+        own = asked.filter(asked.column("row").is_valid()).rename_columns([*names, "home", "size", "data"])
+        found = [*_bucket_scores(asked, learned, shared.value)]
+        if not found:
+            return own
+        answers = np.stack([np.concatenate([x.view(np.int64) for x in column]) for column in zip(*found)])
+        home = answers[0] % buckets
+        order = np.lexsort((answers[0], home))
+        home, answers = home[order], answers[:, order]
+        starts = np.flatnonzero(np.diff(home, prepend=-1))
+        parts = [answers[:, a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(home)])]
+        sent = {"home": home[starts], "size": [*map(len, parts)], "data": [pa.compress(x, codec="zstd", asbytes=True) for x in parts]}
+        empty = {name: pa.nulls(len(parts), own.schema.field(name).type) for name in names}
+        return pa.concat_tables([own, pa.table(empty | {k: pa.array(v, own.schema.field(k).type) for k, v in sent.items()})])
+
+    def per_home(table: pa.Table) -> pa.Table:
+        own = table.filter(table.column("row").is_valid()).select(names).sort_by("row")
+        rows = own.column("row").to_numpy()
+        sums = [own.column(name).to_numpy().copy() for name in names[3:]]
+        for size, data in zip(table.column("size"), table.column("data")):
+            if data.is_valid:
+                whole = pa.decompress(data.as_buffer(), decompressed_size=size.as_py(), codec="zstd")
+                row, *answers = np.frombuffer(whole, np.int64).reshape(4, -1)
+                at = np.searchsorted(rows, row)
+                for total, answer in zip(sums, answers):
+                    total[at] += answer.view(total.dtype)  # a text occurs once in each answer of a bucket
+        return pa.table([own.column("id"), own.column("n_tokens"), *map(pa.array, sums)], names[1:])
 
     asked = source.mapInArrow(per_batch, f"{sums}, {PACKED}")
-    scored = asked.groupBy("bucket").cogroup(model.pairs.groupBy("bucket")).applyInArrow(per_bucket, sums)
-    return scored.groupBy("row").agg(F.max("id").alias("id"), *(F.sum(c).alias(c) for c in names[2:])).drop("row")
+    answered = asked.groupBy("bucket").cogroup(model.pairs.groupBy("bucket")).applyInArrow(per_bucket, f"{sums}, {homes}")
+    return answered.groupBy("home").applyInArrow(per_home, sums.split(", ", 1)[1])
 
 
 def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
