@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cadence.llm.common import as_bytes, read_table
+from cadence.llm.common import as_bytes, read_table, small_batches
 from cadence.session import job_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -36,6 +36,10 @@ FILE_BYTES = 32 << 20
 
 CACHED_WORDS = 800_000
 
+# New words encoded in one call, and what stands between them; words that hold it are encoded alone.
+JOINED_WORDS = 20_000
+SEPARATOR = b"~"
+
 
 class WordEncoder:
     """Encodes texts with a tokenizer that ignores white space and letter case, so that each word's ids can be cached."""
@@ -46,18 +50,36 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.end = np.array(END_OF_DOCUMENT, self.kind).tobytes()
+        (self.separator,) = self._ids(SEPARATOR)
         self.cache: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> np.ndarray:
-        """The ids of a text and the end of the document."""
-        words = text.lower().split()
-        if missing := list(set(words).difference(self.cache)):
-            if len(self.cache) + len(missing) > CACHED_WORDS:
-                self.cache.clear()
-                missing = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
-            self.cache.update((w, np.array(x.ids, self.kind).tobytes()) for w, x in zip(missing, found))
-        return np.frombuffer(b"".join(map(self.cache.__getitem__, words)) + self.end, self.kind)
+    def _ids(self, text: bytes) -> np.ndarray:
+        (found,) = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(found.ids, self.kind)
+
+    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """The ids of each text and the end of the document.
+
+        New words are encoded side by side, which takes half as long as one by one.
+        """
+        split = [text.lower().split() for text in texts]
+        words = set().union(*split)
+        missing = list(words.difference(self.cache))
+        if len(self.cache) + len(missing) > CACHED_WORDS:
+            self.cache.clear()
+            missing = list(words)
+        alone = [word for word in missing if SEPARATOR in word]
+        joined = [word for word in missing if SEPARATOR not in word]
+        for word in alone:
+            self.cache[word] = self._ids(word).tobytes()
+        for i in range(0, len(joined), JOINED_WORDS):
+            part = joined[i : i + JOINED_WORDS]
+            ids = self._ids((b" " + SEPARATOR + b" ").join(part))
+            ends = np.append(np.flatnonzero(ids == self.separator), len(ids)) * ids.itemsize
+            begins, data = np.append(0, ends[:-1] + ids.itemsize), ids.tobytes()
+            self.cache.update((word, data[a:b]) for word, a, b in zip(part, begins.tolist(), ends.tolist(), strict=True))
+        for text in split:
+            yield np.frombuffer(b"".join(map(self.cache.__getitem__, text)) + self.end, self.kind)
 
 
 @lru_cache(1)
@@ -73,7 +95,7 @@ class SequenceWriter:
         self.parts: list[np.ndarray] = []
         self.waiting = 0
         self.schema = pa.schema(
-            [("tokens", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.uint8(), length))]
+            [("tokens", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.uint8(), -(-length // 8)))]
         )
         self.file = pa.ipc.new_file(sink, self.schema)
 
@@ -84,7 +106,7 @@ class SequenceWriter:
             ids = np.concatenate(self.parts)
             whole = SEQUENCES_PER_BATCH * self.length
             for i in range(0, len(ids) - whole + 1, whole):
-                self._write(ids[i : i + whole], np.ones(whole, np.uint8))
+                self._write(ids[i : i + whole], np.ones(whole, bool))
             self.parts = [ids[len(ids) // whole * whole :]]
             self.waiting = len(self.parts[0])
 
@@ -92,11 +114,12 @@ class SequenceWriter:
         if self.waiting:
             padding = -self.waiting % self.length
             ids = np.concatenate([*self.parts, np.zeros(padding, self.kind)])
-            self._write(ids, (np.arange(len(ids)) < self.waiting).astype(np.uint8))
+            self._write(ids, np.arange(len(ids)) < self.waiting)
         self.file.close()
 
     def _write(self, ids: np.ndarray, mask: np.ndarray) -> None:
-        lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (ids, mask)]
+        bits = np.packbits(mask.reshape(-1, self.length), axis=1)
+        lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.reshape(-1)), n) for x, n in ((ids, self.length), (bits, bits.shape[1]))]
         self.file.write_batch(pa.RecordBatch.from_arrays(lists, schema=self.schema))
 
 
@@ -110,7 +133,7 @@ class TokenFile:
         self.length = self.file.schema.field("tokens").type.list_size
 
     def sequence(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and the mask of sequence `i`, as views of the file."""
+        """The ids and the mask of sequence `i`, as views of the file; numpy.unpackbits gives a place of the mask each."""
         batch = self.file.get_batch(i // SEQUENCES_PER_BATCH)
         row = i % SEQUENCES_PER_BATCH
         return tuple(batch.column(c)[row].values.to_numpy() for c in ("tokens", "mask"))
@@ -168,10 +191,9 @@ def write_token_files(
 
         def write(sink) -> None:
             writer = SequenceWriter(sink, words.kind, sequence_length)
-            for batch in batches:
+            for batch in small_batches(batches):
                 ids.extend(batch.column(0).to_pylist())
-                for text in as_bytes(batch.column(1)):
-                    found = words.encode(text)
+                for found in words.encode(list(as_bytes(batch.column(1)))):
                     sizes.append(len(found))
                     writer.add(found)
             writer.close()

@@ -25,11 +25,12 @@ def expected_ids(text):
 
 def test_words_encode_like_texts():
     rng = random.Random(2)
-    words = ["It's", "naïve", "É", "é", "́x", "'re", "x y", "\x1c", "\x85", "9,99€", "ΣΑΣ", "İ", "###", "<|endoftext|>", "漢字", "a" * 300]
+    words = ["It's", "naïve", "É", "é", "́x", "'re", "x y", "\x1c", "\x85", "9,99€", "ΣΑΣ", "İ", "###", "<|endoftext|>", "漢字", "a" * 300, "~", "a~b", "~~"]
     encoder = token_files.encoder(token_files.read_tokenizer())
-    for _ in range(500):
-        text = "".join(w + rng.choice((" ", "\n", "\t\r\n ", "  ")) for w in rng.choices(words, k=rng.randrange(9)))
-        assert encoder.encode(text.encode()).tolist() == expected_ids(text)
+    space = (" ", "\n", "\t\r\n ", "  ")
+    texts = ["".join(w + rng.choice(space) for w in rng.choices(words, k=rng.randrange(9))) for _ in range(500)]
+    for text, ids in zip(texts, encoder.encode([t.encode() for t in texts]), strict=True):
+        assert ids.tolist() == expected_ids(text)
 
 
 def test_round_trip(spark, tmp_path):
@@ -50,9 +51,10 @@ def test_round_trip(spark, tmp_path):
         start += len(ids)
     first = token_files.TokenFile(files.orderBy("start").first().path)
     ids, mask = first.sequence(0)
-    assert len(ids) == len(mask) == 64 and mask.all()
+    assert len(ids) == 64 and np.unpackbits(mask).tolist() == [1] * 64
     last = first.sequence(sum(first.file.get_batch(i).num_rows for i in range(first.file.num_record_batches)) - 1)
-    assert list(last[1]) == sorted(last[1], reverse=True)
+    bits = np.unpackbits(last[1]).tolist()
+    assert 0 < sum(bits) <= 64 and bits == sorted(bits, reverse=True)
 
 
 def test_odd_rows(spark, tmp_path):
