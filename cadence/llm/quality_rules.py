@@ -25,8 +25,8 @@ MOST_REPEATED_PERCENT = 50
 SKETCH_PARTS = 32
 SKETCH_ACCURACY = 400
 
-# Groups with fewer texts use the thresholds of the whole corpus.
-LEAST_GROUP_ROWS = 100
+# The corpus's limits count in each group's as much as this many texts of its own.
+CORPUS_WEIGHT = 100
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,8 @@ class AdaptiveRule:
 
 # Every share lies between 0 and 1, and lower is better.
 ADAPTIVE_RULES = (
-    AdaptiveRule("symbol_share", "n_symbols", "word_chars", 0.03),
-    AdaptiveRule("capital_share", "n_capitals", "word_chars", 0.2),
+    AdaptiveRule("symbol_share", "n_symbols", "word_chars", 0.02),
+    AdaptiveRule("capital_share", "n_capitals", "word_chars", 0.03),
     AdaptiveRule("repeated_share", "n_repeat_words", "n_words", 0.25),
 )
 # What is usual in a group: from these quantiles of its shares.
@@ -116,8 +116,10 @@ def usual_limits(measured: DataFrame, groups: tuple[str, ...]) -> DataFrame:
     """The highest usual value of every share per group, from merged quantile sketches.
 
     A group's sketches are built in parts and merged, so no group's rows meet
-    in one task. All groups' sketches merge into the corpus's, whose limits
-    stand in for those of small groups.
+    in one task. All groups' sketches merge into the corpus's. A group's limits
+    are drawn towards the corpus's, the more so the fewer texts it has. Large
+    sketches choose what they keep at random, so limits can differ a little
+    between runs.
     """
     shares = [r.share for r in ADAPTIVE_RULES]
     merged = [F.kll_merge_agg_double(c, SKETCH_ACCURACY).alias(c) for c in shares]
@@ -130,21 +132,19 @@ def usual_limits(measured: DataFrame, groups: tuple[str, ...]) -> DataFrame:
             found[rule.share] = high + rule.spreads * spread + rule.slack
         return found
 
-    parts = measured.groupBy(*groups, (F.rand(1) * SKETCH_PARTS).cast("int").alias("_part")).agg(
+    part = F.pmod(F.xxhash64("n_words", "word_chars", *shares), F.lit(SKETCH_PARTS))
+    parts = measured.groupBy(*groups, part.alias("_part")).agg(
         F.count("*").alias("n_rows"),
         *[F.kll_sketch_agg_double(c, SKETCH_ACCURACY).alias(c) for c in shares],
     )
     by_group = cut_lineage(parts.groupBy(*groups).agg(F.sum("n_rows").alias("n_rows"), *merged))
     corpus = by_group.groupBy().agg(*merged).where(F.lit(not by_group.isEmpty()))
     whole = corpus.select([x.alias(c) for c, x in limits(corpus).items()]).first()
-    small = F.col("n_rows") < LEAST_GROUP_ROWS
-    return by_group.select(
-        *groups,
-        *[
-            F.when(small, F.lit(whole and whole[c])).otherwise(x).alias(f"{c}_limit")
-            for c, x in limits(by_group).items()
-        ],
-    )
+    blended = {
+        c: (F.col("n_rows") * x + F.lit(CORPUS_WEIGHT * whole[c] if whole else None)) / (F.col("n_rows") + CORPUS_WEIGHT)
+        for c, x in limits(by_group).items()
+    }
+    return by_group.select(*groups, *[x.alias(f"{c}_limit") for c, x in blended.items()])
 
 
 def judge_texts(
@@ -158,7 +158,7 @@ def judge_texts(
     languages and sources form groups of their own. Columns of the input that
     have the name of a measurement are replaced; an empty table stays empty.
     """
-    new = {r.share for r in ADAPTIVE_RULES} | {f"{r.share}_limit" for r in ADAPTIVE_RULES} | {*COUNTS, "base_failed", "kept"}
+    new = {r.share for r in ADAPTIVE_RULES} | {f"{r.share}_limit" for r in ADAPTIVE_RULES} | {*COUNTS, "n_capitals", "base_failed", "kept"}
     measured = measure_texts(documents.drop(*new), text_column)
     measured = cut_lineage(
         measured.drop(text_column).select(

@@ -76,3 +76,19 @@ def test_trigram_queries():
     assert secrets.trigram_query("[0-9a-f]+") == []
     assert secrets.trigram_query("AKIA[A-Z]+") == [[{"aki", "kia"}]]
     assert secrets.trigram_query("(?:abc|x)def") == [[{"abc", "bcd", "cde", "def"}, {"xde", "def"}]]
+
+
+def test_limits_follow_the_habits_of_a_group(spark):
+    """Made-up texts: in one language nearly half of the words are capitals, in the other few."""
+    rng = random.Random(11)
+
+    def text(capitals):
+        return " ".join("".join(rng.choices("abcdefgh", k=6)).upper() if rng.random() < capitals else "".join(rng.choices("abcdefgh", k=6)) for _ in range(80))
+
+    rows = [(i, text(0.4 if i % 2 else 0.02), "loud" if i % 2 else "quiet", "s", 1) for i in range(600)]
+    rows += [(1000, text(0.4), "quiet", "s", 1), (1001, text(0.4), "loud", "s", 1)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_capitals int")
+    found = {r.doc_id: r for r in quality_rules.judge_texts(table).collect()}
+    assert found[1001].capital_share_limit > found[1000].capital_share_limit + 0.2
+    assert found[1001].kept and not found[1000].kept
+    assert sum(not r.kept for r in found.values()) < 10
