@@ -6,7 +6,6 @@ Scores are read with a declared schema; held-out rows are deduplicated on
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +15,6 @@ from cadence.operators import metrics, ranking
 from cadence.session import job_dir
 from cadence.sources import sinks, tables
 
-log = logging.getLogger(__name__)
-
 
 def _test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.held_out(tables.track_scores(spark, data_dir), "test")
@@ -98,7 +95,7 @@ def rank_predicted_liked(spark: SparkSession, data_dir: str, model: str = config
     test = _test_scores(spark, data_dir).filter(F.col("model") == model)
     joined = _predicted_liked_with_features(spark, data_dir, test)
     ranked = ranking.rank_all(joined, ranking.engagement_order())
-    log.info("%s predicts %d test tracks liked", model, ranked.count())
+    print(f"{model} predicts {ranked.count()} test tracks liked")
     out = ranked.select(
         F.col("rank").cast("long"), "track_id", "track_name", "artists", "track_genre",
         "engagement_score", "like_probability", "popularity",
@@ -128,7 +125,7 @@ def top_recommendations(
 def show_first(recommendations: DataFrame, n: int = 10, title_width: int = 43) -> None:
     """Prints the first n recommendations with titles cut to title_width characters."""
     head = recommendations.limit(n).withColumn("track_name", F.substring("track_name", 1, title_width))
-    log.info("top %d recommendations:\n%s", n, "\n".join(str(tuple(r)) for r in head.collect()))
+    print(f"first {n} recommendations:", *(tuple(r) for r in head.collect()), sep="\n")
 
 
 def recommendation_precision(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (10, 100)) -> DataFrame:

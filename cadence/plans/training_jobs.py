@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import json
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,8 +14,6 @@ from cadence.plans import ingest, training
 from cadence.session import job_dir
 from cadence.sources import sinks, tables
 
-log = logging.getLogger(__name__)
-
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.track_features(spark, data_dir)
@@ -172,8 +167,8 @@ def recommend(feats: DataFrame, out: str, k: int = 100, settings: dict | None =
     """Tests features, trains and cross-validates both models, evaluates them and ranks recommendations.
 
     Writes the Welch t-tests and the top-k recommendations as CSV and the
-    run manifest as JSON under `out`; logs cross-validated F1, the better
-    model's per-class report and the variance explained. `settings` may hold
+    run manifest as JSON under `out`; prints cross-validated F1, the better
+    model's per-class report and the variance explained, and writes them to `report`. `settings` may hold
     other model settings by model name. Returns the recommendations of the
     boosted model with their rank and track id.
     """
@@ -184,10 +179,7 @@ def recommend(feats: DataFrame, out: str, k: int = 100, settings: dict | None =
     keep = ("track_id", "liked", "track_name", "artists", "track_genre", "engagement_score", "popularity")
     run = training.train_models(feats, keep=keep, settings=settings)
     variance = run.prepared.pca.explained_variance(spark)
-    log.info("variance explained by %d components: %s", config.PCA_COMPONENTS,
-             json.dumps([[r.component, r.cumulative_ratio] for r in variance.collect()]))
-    for r in run.cv.select("model", "mean_f1", "std_f1").distinct().collect():
-        log.info("cross-validated F1 of %s: %.3f +/- %.3f", r.model, r.mean_f1, r.std_f1)
+    folds = run.cv.select("model", "mean_f1", "std_f1").distinct().collect()
 
     scores = run.scores
     record = manifest(scores, tests)
@@ -195,10 +187,16 @@ def recommend(feats: DataFrame, out: str, k: int = 100, settings: dict | None =
     sinks.write_json_record(record, f"{out}/run_manifest")
     best = record.first()["best_model"]
     report = metrics.classification_report(metrics.confusion_counts(scores.filter(F.col("model") == best)))
-    log.info("classification report of %s:\n%s", best, "\n".join(str(tuple(r)) for r in report.collect()))
 
     liked = ranking.select_class(scores.filter(F.col("model") == config.BOOSTED_TREES), "predicted_liked", 1)
-    log.info("boosted trees predict %d test tracks liked", liked.count())
+    figures = {
+        "variance_explained": [r.cumulative_ratio for r in variance.collect()],
+        "cross_validated_f1": {r.model: {"mean": r.mean_f1, "deviation": r.std_f1} for r in folds},
+        "best_model": best,
+        "classification_report": [r.asDict() for r in report.collect()],
+        "boosted_trees_predict_liked": liked.count(),
+    }
+    sinks.write_report(spark, figures, f"{out}/report")
     top = ranking.top_k(liked, k, ranking.engagement_order())
     listing = top.select(F.col("rank").cast("int"), "track_id", *config.RECOMMENDATION_COLUMNS)
     table = _save_parquet(listing, f"{out}/top_recommendations_table")
