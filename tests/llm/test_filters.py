@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import numpy as np
@@ -47,6 +48,53 @@ def test_overlaps_tolerate_substitutions(spark):
     assert decontamination.find_overlaps(table, benchmark.limit(0)).where("size(overlaps) > 0").count() == 0
 
 
+def test_every_changed_word_is_tolerated_at_every_length(spark):
+    """Items of 1 to 20 words, with as many changed words as an overlap allows, at every choice of places."""
+    for size in range(1, 21):
+        changed = [set(c) for c in itertools.combinations(range(size), size // 5)]
+        places = [
+            {i + k for k, counted in enumerate(seed) if counted == "1"}
+            for seed in decontamination.seeds_for(size)
+            for i in range(size - len(seed) + 1)
+        ]
+        assert all(any(not c & p for p in places) for c in changed), size
+
+
+def slow_overlaps(text, items):
+    """Items of which a text holds 13 words, or all words of a shorter one, four in five of them equal."""
+    words, found = (text or "").lower().split(), set()
+    for number, item in items:
+        item = (item or "").lower().split()
+        for line in range(1 - len(words), len(item)):
+            pairs = [item[i] == words[i - line] for i in range(max(0, line), min(len(item), line + len(words)))]
+            least = min(13, len(item))
+            if any(5 * sum(pairs[a:b]) >= 4 * (b - a) for a in range(len(pairs)) for b in range(a + least, len(pairs) + 1)):
+                found.add(-1 if number is None else number)
+    return found
+
+
+def test_overlaps_equal_a_plain_search(spark):
+    """Texts of few different words, so that many passages nearly agree."""
+    rng = random.Random(12)
+
+    def text(size):
+        return " ".join(rng.choice("abcdefghijklmnop") for _ in range(size))
+
+    items = [(i, text(1 + i % 18)) for i in range(2, 40) if i % 18 > 2] + [(None, "q r"), (50, None), (51, ""), (52, "Q R")]
+    texts = [None, "", "x q R", *(text(rng.randrange(40)) for _ in range(150))]
+    for _, item in items[:-4]:
+        words = item.split()
+        for k in rng.sample(range(len(words)), len(words) // 5):
+            words[k] = "z"
+        texts.append(" ".join([text(5), *words, text(5)]))
+    table = spark.createDataFrame([(i, t, "clash") for i, t in enumerate([*texts, texts[-1]])], "doc_id long, text string, item_id string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = decontamination.find_overlaps(table, benchmark).collect()
+    assert len(rows) == len(texts) + 1 and {r.item_id for r in rows} == {"clash"}
+    for row in rows:
+        assert {x.item_id for x in row.overlaps} == slow_overlaps(row.text, items), row.text
+
+
 def test_longest_similar_run():
     rng = np.random.default_rng(3)
     for _ in range(200):
