@@ -15,11 +15,12 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.llm import bitmap
 from cadence.llm.common import cut_lineage, read_table
 from cadence.llm.expressions import let
 
-# Candidates up to this number are sent to all tasks (some 100 bytes each); beyond it, texts are shuffled to them.
-MOST_BROADCAST_CANDIDATES = 100_000
+# Matches of one text are located in blocks of this many, as appending to a long array copies it.
+MATCHES_PER_BLOCK = 200
 
 # Alternatives of one literal part of a pattern; a part with more gives no triples.
 MOST_STRINGS = 64
@@ -135,10 +136,25 @@ def candidates(documents: DataFrame, text_column: str, rules: tuple[SecretRule,
     )
 
 
+def _located(parts: Column, start: Column, rule: SecretRule, order: int) -> Column:
+    """Spans of a rule's matches, given in order with the text before each; `start` is where the first part begins."""
+    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
+
+    def add(seen: Column, part: Column) -> Column:
+        start = seen["at"] + part["gap"]
+        end = start + part["size"]
+        span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+        found = F.when(part["measured"] >= rule.least, F.concat(seen["spans"], F.array(span)))
+        return F.struct(F.coalesce(end, start).alias("at"), F.coalesce(found, seen["spans"]).alias("spans"))
+
+    return F.aggregate(parts, F.struct(start.alias("at"), none.alias("spans")), add, lambda seen: seen["spans"])
+
+
 def _spans(text: Column, rule: SecretRule, order: int) -> Column:
     """All matches of one rule in a text: their order, kind, start and end, in characters.
 
     The text between matches and the matches themselves add up to positions.
+    They are summed by block first, then within each block.
     """
     hits = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     parts = F.zip_with(
@@ -148,17 +164,25 @@ def _spans(text: Column, rule: SecretRule, order: int) -> Column:
             F.length(gap).alias("gap"), F.length(x["hit"]).alias("size"), F.length(x["value"]).alias("measured")
         ),
     )
-    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
 
-    def add(seen: Column, part: Column) -> Column:
-        start = seen["at"] + part["gap"]
-        end = start + part["size"]
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        found = F.when(part["measured"] >= rule.least, F.concat(seen["spans"], F.array(span)))
-        return F.struct(F.coalesce(end, start).alias("at"), F.coalesce(found, seen["spans"]).alias("spans"))
+    def in_blocks(parts: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(parts), F.lit(MATCHES_PER_BLOCK))
+        return F.transform(firsts, lambda first: F.slice(parts, first, MATCHES_PER_BLOCK))
+
+    def block_starts(blocks: Column) -> Column:
+        def total(block: Column) -> Column:
+            return F.aggregate(block, F.lit(0), lambda sum_, x: sum_ + x["gap"] + F.coalesce(x["size"], F.lit(0)))
+
+        return F.aggregate(
+            blocks, F.array(F.lit(0)), lambda starts, block: F.concat(starts, F.array(F.element_at(starts, -1) + total(block)))
+        )
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    located = F.aggregate(parts, start, add, lambda seen: seen["spans"])
+    def locate(blocks: Column) -> Column:
+        numbered = F.arrays_zip(blocks.alias("parts"), F.slice(block_starts(blocks), 1, F.size(blocks)).alias("start"))
+        return F.flatten(F.transform(numbered, lambda block: _located(block["parts"], block["start"], rule, order)))
+
+    located = let(let(parts, in_blocks), locate)
+    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
     return F.when(F.regexp_like(text, F.lit(_quick_test(rule))), located).otherwise(none)
 
 
@@ -170,29 +194,41 @@ def _quick_test(rule: SecretRule) -> str:
     return rule.pattern
 
 
+def candidate_bitmaps(found: DataFrame, kinds: list[str], bits: int) -> DataFrame:
+    """Bitmaps of the candidates' hashes, one column for each kind: (_row, _may_0, _may_1, ...), 64 MB a kind at most."""
+    place = bitmap.address(F.col("text_hash"), bits)
+    bit = bitmap.bit_in_row(place)
+    columns = [
+        F.bitmap_construct_agg(F.when(F.array_contains("kinds", kind), bit)).alias(f"_may_{i}") for i, kind in enumerate(kinds)
+    ]
+    return found.groupBy(bitmap.row_of(place).alias("_row")).agg(*columns)
+
+
 def find_secrets(
     documents: DataFrame, text_column: str = "text", rules: tuple[SecretRule, ...] = SECRET_RULES
 ) -> DataFrame:
     """Adds `secrets` to every row: its spans (start, order, end, kind) by start, then by the rules' order.
 
     Positions count characters; the end is exclusive. A null or empty text has
-    no spans. Repeated texts are indexed once and searched each. A column of
-    the name `secrets` is replaced.
+    no spans. Texts stay where they are: bitmaps of the candidates go to all
+    tasks, and a text that they name by chance is searched without a match.
+    A column of the name `secrets` is replaced.
     """
     indexed = [r for r in rules if trigram_query(r.pattern)]
     text = F.coalesce(F.col(text_column), F.lit(""))
     kept = documents.drop("secrets")
-    found = cut_lineage(candidates(kept, text_column, tuple(indexed))).select(
-        F.col("text_hash").alias("_hash"), F.col("kinds").alias("_kinds")
-    )
-    if found.limit(MOST_BROADCAST_CANDIDATES + 1).count() <= MOST_BROADCAST_CANDIDATES:
-        found = F.broadcast(found)
+    found = cut_lineage(candidates(kept, text_column, tuple(indexed)))
+    bits = bitmap.address_bits(found.count())
+    bitmaps = cut_lineage(candidate_bitmaps(found, [r.kind for r in indexed], bits))
+    place = bitmap.address(F.xxhash64(text_column), bits)
     parts = []
     for order, rule in enumerate(rules):
         spans = _spans(text, rule, order)
-        parts.append(F.when(F.array_contains("_kinds", rule.kind), spans) if rule in indexed else spans)
-    joined = kept.join(found, F.xxhash64(text_column) == F.col("_hash"), "left")
-    return joined.withColumn("secrets", F.sort_array(F.flatten(F.array_compact(F.array(*parts))))).drop("_hash", "_kinds")
+        if rule in indexed:
+            spans = F.when(bitmap.is_set(F.col(f"_may_{indexed.index(rule)}"), place), spans)
+        parts.append(spans)
+    joined = kept.join(F.broadcast(bitmaps), bitmap.row_of(place) == F.col("_row"), "left")
+    return joined.withColumn("secrets", F.sort_array(F.flatten(F.array_compact(F.array(*parts))))).drop(*bitmaps.columns)
 
 
 def redact(documents: DataFrame, text_column: str = "text", spans_column: str = "secrets", mask: str = "[secret]") -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
-from cadence.llm import quality_rules, secrets
+from cadence.llm import bitmap, quality_rules, secrets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -72,6 +73,25 @@ def test_secrets(spark, tmp_path):
         assert masked[i] == (None if text is None else expected + text[at:]), repr(text)
 
 
+def test_many_secrets_in_one_text(spark):
+    """Positions add up over many blocks of matches; made-up tokens, some too short to count."""
+    text = " é ".join(f"token={'x' * (3 + i % 9)}" for i in range(30_000))
+    table = spark.createDataFrame([(text, 1), (None, 2)], "text string, secrets int")
+    started = time.monotonic()
+    found = secrets.find_secrets(table).where("text is not null").first().secrets
+    assert time.monotonic() - started < 30
+    assert [(x.start, x.order, x.end, x.kind) for x in found] == slow_spans(text)
+
+
+def test_crowded_bitmaps_change_no_result(spark, monkeypatch):
+    """With the smallest bitmap for many candidates, texts named by chance are searched in vain."""
+    monkeypatch.setattr(bitmap, "BITS_PER_HASH", 1)
+    texts = [f"word {i} token=abcdef{i}" if i % 2 else f"word {i}" for i in range(60_000)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sizes = secrets.find_secrets(table).selectExpr("doc_id % 2 = size(secrets) as same").groupBy("same").count().collect()
+    assert [(r.same, r["count"]) for r in sizes] == [(True, 60_000)]
+
+
 def test_trigram_queries():
     assert secrets.trigram_query("[0-9a-f]+") == []
     assert secrets.trigram_query("AKIA[A-Z]+") == [[{"aki", "kia"}]]
