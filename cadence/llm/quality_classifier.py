@@ -3,26 +3,30 @@
 A Bradley-Terry model gives every text a strength so that, of two texts, the
 one of better quality is likely the stronger. Strengths are linear in a few
 measurements of the text and are learned by logistic loss on the differences
-between the texts of a pair. The share of poor texts among the labelled ones
-sets the quantile of strengths at which texts are rejected.
+between the texts of a pair. Every labelled text takes part in the pairs. The
+share of poor texts among the labelled ones sets the quantile of their
+strengths at which texts are rejected.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.functions.columns import seeded_hash
 from cadence.llm.common import as_bytes, read_table, remainder_of_crc32, with_columns
+from cadence.operators.ordering import hash_bucket, rank_within_groups
+from cadence.session import materialize
 
-# At most this many labelled texts are fitted; all texts are scored.
-LABELLED_ROWS = 20_000
-
-# Every poor text is compared with this many good ones.
+# Every poor text is compared with at least this many good ones.
 PAIRS_PER_TEXT = 20
 
 ACCEPTED_SCORE = 0.3
@@ -76,29 +80,42 @@ class PreferenceModel:
         return 1 / (1 + np.exp(-np.clip(measures @ self.weights + self.offset, -500, 500)))
 
 
-def fit_preferences(measures: np.ndarray, good: np.ndarray, seed: int = 0, penalty: float = 1e-3) -> PreferenceModel:
-    """Learns strengths from pairs of a good and a poor text, by Newton's method.
+def preference_pairs(labelled: DataFrame, good: int, poor: int, seed: int = 0) -> DataFrame:
+    """Pairs of measurements: columns turn, winner (of a good text) and loser (of a poor one).
+
+    Expects columns id, is_good and measures, and how many texts of each kind
+    there are. Both kinds are dealt out in turns, in the order of a hash, so
+    every text is in a pair and no pair comes twice before all others came.
+    """
+    order = [seeded_hash("id", seed), F.col("id"), F.col("measures")]
+    ranked = rank_within_groups(labelled, ["is_good"], hash_bucket(order[0]), order)
+    turns = F.sequence(F.col("rank") - 1, F.lit(max(good, PAIRS_PER_TEXT * poor) - 1), F.lit(good).cast("long"))
+    winners = ranked.where("is_good").select(F.col("measures").alias("winner"), F.explode(turns).alias("turn"))
+    losers = ranked.where("NOT is_good").select(F.col("measures").alias("loser"), "rank")
+    opponent = (F.col("turn") + F.floor(F.col("turn") / F.lit(math.lcm(good, poor)))) % poor + 1
+    return winners.withColumn("rank", opponent).join(losers, "rank").select("turn", "winner", "loser")
+
+
+def fit_preferences(labelled: DataFrame, seed: int = 0, penalty: float = 1e-3) -> PreferenceModel:
+    """Learns strengths from pairs of a good and a poor text: columns id, is_good and measures.
 
     Without texts of both kinds there is nothing to prefer, and every text is accepted.
     """
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(better) or not len(worse):
+    sizes = {r["is_good"]: r["count"] for r in labelled.groupBy("is_good").count().collect()}
+    if len(sizes) < 2:
         return PreferenceModel(np.zeros(len(MEASURES)), 0.0)
-    loser = np.repeat(worse, PAIRS_PER_TEXT)
-    winner = np.random.default_rng(seed).choice(better, len(loser))
-    difference = measures[winner] - measures[loser]
-    weights = np.zeros(measures.shape[1])
-    for _ in range(30):
-        wins = 1 / (1 + np.exp(-difference @ weights))
-        slope = difference.T @ (1 - wins) / len(wins) - penalty * weights
-        bend = (difference * (wins * (1 - wins))[:, None]).T @ difference / len(wins)
-        step = np.linalg.solve(bend + penalty * np.eye(len(weights)), slope)
-        weights += step
-        if np.abs(step).max() < 1e-6:
-            break
-    rank = len(worse) / len(good)
-    around = np.clip((rank - CUT_WIDTH, rank + CUT_WIDTH), 0, 1)
-    cut = np.quantile(measures @ weights, around).mean()
+    # Every other pair is turned round, as the regression needs both outcomes.
+    outcome = F.col("turn") % 2
+    difference = F.zip_with("winner", "loser", lambda a, b: (a - b) * (2 * outcome - 1))
+    pairs = preference_pairs(labelled, sizes[True], sizes[False], seed)
+    regression = LogisticRegression(regParam=penalty, fitIntercept=False, standardization=False, tol=1e-8)
+    pairs = materialize(pairs.select(difference.alias("difference"), outcome.cast("double").alias("label")), "text-pairs")
+    weights = regression.fit(pairs.select(array_to_vector("difference").alias("features"), "label")).coefficients.toArray()
+
+    strength = sum(F.col("measures")[i] * float(w) for i, w in enumerate(weights))
+    rank = sizes[False] / sum(sizes.values())
+    around = [min(1.0, max(0.0, r)) for r in (rank - CUT_WIDTH, rank + CUT_WIDTH)]
+    cut = np.mean(labelled.select(F.percentile_approx(strength, around, 100_000)).first()[0])
     return PreferenceModel(weights, float(np.log(ACCEPTED_SCORE / (1 - ACCEPTED_SCORE)) - cut))
 
 
@@ -117,21 +134,15 @@ def _map_measures(documents: DataFrame, text_column: str, new: str, kind: str, f
 def learn_quality(
     documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality"
 ) -> PreferenceModel:
-    """Fits the model to labelled texts (1: good, 0: poor), at most LABELLED_ROWS, picked by a hash of their ids."""
-    chosen = (
-        labels.select(F.col(id_column).alias("_id"), F.col(label_column).alias("_good"))
-        .where(F.col("_good").isNotNull() & F.col("_id").isNotNull())
-        .distinct()
-        .orderBy(F.xxhash64("_id"), "_good")
-        .limit(LABELLED_ROWS)
-    )
-    texts = documents.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
-    labelled = texts.join(F.broadcast(chosen), "_id").select("_id", "_good", "_text")
+    """Fits the model to all labelled texts (1: good, 0: poor).
+
+    Texts are measured before they are joined with their labels, so that only measurements are shuffled.
+    """
+    labelled = labels.select(F.col(id_column).alias("id"), (F.col(label_column) == 1).alias("is_good")).dropna().distinct()
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
     as_lists = lambda measures: pa.array(list(measures), pa.list_(pa.float64()))
-    rows = _map_measures(labelled, "_text", "_measures", "array<double>", as_lists).drop("_text").collect()
-    rows.sort(key=lambda r: (r["_id"], r["_good"], r["_measures"]))
-    measures = np.array([r["_measures"] for r in rows]).reshape(-1, len(MEASURES))
-    return fit_preferences(measures, np.array([r["_good"] == 1 for r in rows], bool))
+    measured = _map_measures(texts, "text", "measures", "array<double>", as_lists).drop("text")
+    return fit_preferences(materialize(measured.join(labelled, "id"), "labelled-texts"))
 
 
 def score_texts(documents: DataFrame, model: PreferenceModel, text_column: str = "text") -> DataFrame:

@@ -29,6 +29,16 @@ def test_classifier_separates_held_out_texts(spark):
     assert quality_classifier.score_texts(table, nothing).where("score < 0.3").count() == 0
 
 
+def test_every_labelled_text_is_compared(spark):
+    for good, poor in [(50, 2), (3, 40), (1, 6), (6, 1), (30, 10)]:
+        rows = [(i, i < good, [float(i)]) for i in range(good + poor)]
+        table = spark.createDataFrame(rows, "id long, is_good boolean, measures array<double>")
+        pairs = [(p.winner[0], p.loser[0]) for p in quality_classifier.preference_pairs(table, good, poor).collect()]
+        assert len(pairs) == max(good, 20 * poor)
+        assert len(set(pairs)) == min(len(pairs), good * poor)
+        assert {w for w, _ in pairs} == set(range(good)) and {x for _, x in pairs} == set(range(good, good + poor))
+
+
 def test_overlaps_tolerate_substitutions(spark):
     rng = random.Random(2)
     items = [prose(rng, 40).split() for _ in range(20)]
