@@ -34,7 +34,8 @@ NO_LANGUAGE = "und"
 PART_OF_LONGER = 50
 
 # Text whose edges a task counts in memory before it sends them on, and text for each part of the graph, in bytes.
-TEXT_AT_ONCE = 24 << 20
+# Counting takes about 25 times the text's size; twice the text at once saves only 7 % of what is sent.
+TEXT_AT_ONCE = 12 << 20
 TEXT_PER_PART = 16 << 20
 
 # Letters A-Z in lower case, tabs as spaces, and where a piece ends an A, which no text holds then.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -60,3 +61,17 @@ def test_fixed_expressions(spark):
 
 def test_no_texts(spark):
     assert phrases.find_phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_memory_of_counting():
+    """A task shares its machine with others, so the text that it counts at once must stay small."""
+    graph, rng = phrases.LocalGraph(), random.Random(0)
+    text = " ".join(f"w{rng.randrange(1000)}" for _ in range(100_000)).encode()
+    for _ in range(phrases.TEXT_AT_ONCE // len(text) + 1):
+        graph.add(text)
+    tracemalloc.start()
+    try:
+        assert sum(len(lines) for _, lines in graph.lines(8)) > 0
+        assert tracemalloc.get_traced_memory()[1] < 300 << 20
+    finally:
+        tracemalloc.stop()
