@@ -70,11 +70,32 @@ def _discounted(n: np.ndarray, factors: list[float]) -> np.ndarray:
     return n * table[np.minimum(n, len(factors)).astype(np.int64)]
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Place of each wanted key among sorted ones, -1 where it is missing."""
+def _starts(keys: np.ndarray) -> np.ndarray:
+    """Where the sorted keys with each value of their leading bits begin: about as many places as keys."""
+    bits = max(1, len(keys).bit_length() - 1)
+    return np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).astype(np.int32)
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray, starts: np.ndarray | None = None) -> np.ndarray:
+    """Place of each wanted key among sorted ones, -1 where it is missing.
+
+    Keys are hashes and lie evenly, so the leading bits lead close to the
+    place, which is several times faster than halving. `starts` can be handed
+    over where the same keys are searched again and again.
+    """
     if not len(keys):
         return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    last = len(keys) - 1
+    if starts is None and len(wanted) < len(keys):
+        at = np.minimum(np.searchsorted(keys, wanted), last)
+    else:
+        starts = _starts(keys) if starts is None else starts
+        at = np.minimum(starts[wanted >> np.uint64(65 - len(starts).bit_length())], last).astype(np.int64)
+        before = np.flatnonzero(keys[at] < wanted)
+        while len(before):
+            before = before[at[before] < last]
+            at[before] += 1
+            before = before[keys[at[before]] < wanted[before]]
     return np.where(keys[at] == wanted, at, -1)
 
 
@@ -178,11 +199,12 @@ def _merge(entries: np.ndarray) -> np.ndarray:
 
     The result is in order of the first word, which packs best.
     """
-    entries = entries[:, np.lexsort(entries[:2])]
-    starts = np.flatnonzero(np.append(True, entries[0, 1:] != entries[0, :-1]))
-    merged = entries[:, starts]
-    merged[2] = np.add.reduceat(entries[2], starts)
-    return merged
+    order = np.argsort(entries[0])
+    pairs = entries[0, order]
+    starts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+    merged = entries[:, order[starts]]
+    merged[2] = np.add.reduceat(entries[2, order], starts)
+    return merged[:, np.argsort(merged[1], kind="stable")]
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -330,10 +352,11 @@ def _bucket_scores(asked: pa.Table, learned: pa.Table, part: Frequent) -> Iterat
     counts = np.append(counts, 0)
     own = part.log(counts) + np.append(backoffs, 0)
     bases = part.base(counts)
+    pair_starts, sent_starts, word_starts = _starts(entries[0]), _starts(part.words), _starts(words)
     for pair, first, row in _unpack(asked, 3, part.words):
-        score = gains[_find(entries[0], pair)]
-        some = np.flatnonzero(_find(part.words, first) < 0)
-        word = _find(words, first[some])
+        score = gains[_find(entries[0], pair, pair_starts)]
+        some = np.flatnonzero(_find(part.words, first, sent_starts) < 0)
+        word = _find(words, first[some], word_starts)
         score[some] += own[word]
         known, base = np.zeros(len(pair)), np.zeros(len(pair))
         known[some], base[some] = word >= 0, bases[word]

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from cadence.llm import language_model as lm
@@ -89,3 +90,16 @@ def test_empty_tables(spark):
     assert lm.score_texts(empty, lm.fit(some)).count() == 0
     assert sorted(r.n_tokens for r in lm.score_texts(some, lm.fit(empty)).collect()) == [1, 3]
     assert all(math.isfinite(r.score) for r in lm.score_texts(some, lm.fit(some)).collect())
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 7, 1000])
+def test_places_of_keys(size):
+    """Keys are found from their leading bits, evenly spread or not, at both ends and where they are missing."""
+    rng = np.random.default_rng(size)
+    for high in (2**64, 5 * size):
+        keys = np.unique(np.append(rng.integers(0, high, size, dtype=np.uint64), np.uint64(2**64 - 1)))
+        wanted = np.concatenate((keys, keys + np.uint64(1), rng.integers(0, high, 50, dtype=np.uint64)))
+        places = {key: i for i, key in enumerate(keys.tolist())}
+        expected = [places.get(key, -1) for key in wanted.tolist()]
+        assert lm._find(keys, wanted).tolist() == expected
+        assert lm._find(keys, wanted[:1], lm._starts(keys)).tolist() == expected[:1]
