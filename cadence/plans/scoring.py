@@ -3,7 +3,7 @@
 The popularity of a track decides whether it counts as liked, so a track
 without a usable popularity has no label, but its sound can still be compared
 with that of rated tracks. Scaling, principal components and boosted trees are
-fitted as one Spark ML pipeline. It is saved, loaded again and only then used,
+fitted and kept as one Spark ML pipeline. It is saved, loaded again and only then used,
 so that what scores today's tracks can score tomorrow's deliveries as well.
 """
 
@@ -11,15 +11,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence import config
 from cadence.functions.columns import any_missing, in_valid_range, parse_whole_number
-from cadence.operators import cleaning, features, metrics, models, sampling
+from cadence.operators import cleaning, features, metrics, models, sampling, trees
 from cadence.operators.audit import class_counts
-from cadence.session import ensure_checkpoint_dir, job_dir, materialize
+from cadence.session import job_dir, materialize
 from cadence.sources import sinks, tables
 
 
@@ -50,21 +49,21 @@ def fit_track_model(
     settings: models.BoostedSettings = models.BoostedSettings(),
 ) -> PipelineModel:
     """Scaling, components and class-weighted trees, fitted to tracks with the 11 model features and `liked`."""
-    ensure_checkpoint_dir(tracks.sparkSession)
-    weighted = models.with_weight(tracks, models.boosted_weights(class_counts(tracks, "liked")))
+    counts = class_counts(tracks, "liked")
+    weights = models.boosted_weights(counts)
     stages = [
         VectorAssembler(inputCols=list(config.MODEL_FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True),
         PCA(k=components, inputCol="_scaled", outputCol="_components"),
-        models.boosted_trees(settings, "_components"),
     ]
-    return Pipeline(stages=stages).fit(weighted.withColumn("_label", F.col("liked").cast("double")))
+    inputs = Pipeline(stages=stages).fit(tracks)
+    boosted = trees.grow_boosted(inputs.transform(tracks), "_components", "liked", components, counts, weights, settings)
+    return PipelineModel([*inputs.stages, boosted])
 
 
 def like_probabilities(model: PipelineModel, tracks: DataFrame) -> DataFrame:
     """Adds like_probability to tracks with the 11 model features."""
-    scored = model.transform(tracks).withColumn("like_probability", vector_to_array("probability")[1])
-    return scored.select(*tracks.columns, "like_probability")
+    return model.transform(tracks).select(*tracks.columns, "like_probability")
 
 
 def score_unrated_tracks(
