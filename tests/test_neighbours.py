@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from cadence.operators import neighbours
 from cadence.operators.neighbours import nearest_neighbours
 from cadence.plans import feature_jobs
 from cadence.sources import tables
@@ -65,3 +66,15 @@ def test_similar_tracks(spark):
     vectors = np.array([[r[c] for c in r.asDict() if c.startswith("feat_")] for r in rows])
     found = found_neighbours(feature_jobs.similar_tracks(spark, sf_dir("sf0.01")), "track_id")
     check(found, all_pairs([r.track_id for r in rows], vectors, 10), 0.98)
+
+
+def test_cells_do_not_grow_with_the_table(spark, monkeypatch):
+    """A row is compared with as many others in a large table as in a small one, and still finds the nearest."""
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 50)
+    vectors = np.random.default_rng(1).normal(size=(6000, 3))
+    table = spark.createDataFrame([(i, [*map(float, v)]) for i, v in enumerate(vectors)], "key long, vector array<double>")
+    for rows in (1500, 6000):
+        assert len(neighbours._fit_centres(table.where(f"key < {rows}"), rows, 1)) == rows // 50
+    columns = [table.vector[i].alias(n) for i, n in enumerate("xyz")]
+    found = found_neighbours(nearest_neighbours(table.where("key < 3000").select("key", *columns), "key", ["x", "y", "z"]), "key")
+    check(found, all_pairs(range(3000), vectors[:3000], 10))
